@@ -68,31 +68,38 @@ def delivery_contents(deliveries: DataFrame) -> DataFrame:
 
 
 # ----- incremental runs ---------------------------------------------------------------------------
-def _pending(store: TableStore, name: str, source: DataFrame, schema) -> tuple[DataFrame, DataFrame | None]:
+def _pending(store: TableStore, name: str, source: DataFrame, schema,
+             ignore_mark: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Loads after the target's high-water mark (all loads with ``ignore_mark``), and the target."""
     target = store.read(name, schema) if store.exists(name) else None
-    pending = after_high_water_mark(source, target, TS, TS)
+    pending = source if ignore_mark else after_high_water_mark(source, target, TS, TS)
     return pending, target
 
 
-def run_match_info_cdc(store: TableStore, match_info: DataFrame, name: str = "match_info_cdc") -> str:
+def run_match_info_cdc(store: TableStore, match_info: DataFrame, name: str = "match_info_cdc",
+                       ignore_mark: bool = False) -> str:
     """Append the rows of match ids not yet captured (creates the table on the first run)."""
-    pending, target = _pending(store, name, match_info.select(*MATCH_COLUMNS, TS), MATCH_INFO)
+    pending, target = _pending(store, name, match_info.select(*MATCH_COLUMNS, TS), MATCH_INFO, ignore_mark)
     new = (first_landed_by_key(pending, ["id"], TS) if target is None
            else cdc_new_by_key(pending, target, ["id"], TS))
     return store.append(new.select(*MATCH_INFO.fieldNames()), name)
 
 
-def run_players_info_cdc(store: TableStore, players_info: DataFrame, name: str = "players_info_cdc") -> str:
+def run_players_info_cdc(store: TableStore, players_info: DataFrame, name: str = "players_info_cdc",
+                         ignore_mark: bool = False) -> str:
     """Append the profiles of person ids not yet captured, without the statistics columns."""
-    pending, target = _pending(store, name, players_info.select(*PROFILE_COLUMNS, TS), PLAYERS_INFO_CDC)
+    pending, target = _pending(store, name, players_info.select(*PROFILE_COLUMNS, TS), PLAYERS_INFO_CDC,
+                               ignore_mark)
     new = (first_landed_by_key(pending, ["id"], TS) if target is None
            else cdc_new_by_key(pending, target, ["id"], TS))
     return store.append(new.select(*PLAYERS_INFO_CDC.fieldNames()), name)
 
 
-def run_deliveries_cdc(store: TableStore, deliveries: DataFrame, name: str = "deliveries_cdc") -> str:
+def run_deliveries_cdc(store: TableStore, deliveries: DataFrame, name: str = "deliveries_cdc",
+                       ignore_mark: bool = False) -> str:
     """Append ball contents whose hash is not yet captured; corrected balls are new contents."""
-    pending, target = _pending(store, name, deliveries.select(*DELIVERY_COLUMNS, TS), DELIVERIES_CDC)
+    pending, target = _pending(store, name, deliveries.select(*DELIVERY_COLUMNS, TS), DELIVERIES_CDC,
+                               ignore_mark)
     new = (first_landed_contents(pending, DELIVERY_COLUMNS, TS) if target is None
            else cdc_new_by_content(pending, target, DELIVERY_COLUMNS, TS))
     return store.append(new.select(*DELIVERIES_CDC.fieldNames()), name)

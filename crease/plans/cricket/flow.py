@@ -1,15 +1,47 @@
-"""Incremental jobs that keep current tables from landed loads."""
+"""The whole refresh as one restartable job: loads, change capture, then models.
+
+Steps run in dependency order (loads before capture, capture before models, ``team`` before the
+roster, standings before the top three). Every step reads its inputs from the stored tables of
+earlier steps, never from a lazy plan of a table that has since changed. A progress log in the
+store records when each step of a run starts and finishes, so a restarted run skips finished
+steps and redoes an interrupted one safely: loads and rebuilds replace whole table versions, the
+upserts publish a new version only when complete, and the capture steps append only keys or
+contents the target lacks (after an interrupted capture the step rescans all loads instead of
+trusting the high-water mark).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from crease.operators.incremental import after_high_water_mark, latest_by_key
-from crease.plans.cricket.schemas import PROFILE_COLUMNS, PROFILE_FIELDS, TS
+from crease.plans.cricket import capture, models, roster
+from crease.plans.cricket.loads import load_all_sources, summary
+from crease.plans.cricket.schemas import (
+    DELIVERIES_CDC,
+    MATCH_INFO,
+    PLAYERS_INFO_CDC,
+    PROFILE_COLUMNS,
+    PROFILE_FIELDS,
+    ROSTER,
+    STANDINGS,
+    TS,
+)
 from crease.sinks.store import TableStore
-from pyspark.sql.types import StructField, StructType, TimestampType
 
 PLAYERS_CURRENT = StructType(PROFILE_FIELDS.fields + [StructField("src_ts", TimestampType())])
+PROGRESS = StructType([StructField("run_id", StringType()), StructField("step", StringType()),
+                       StructField("event", StringType()), StructField("at", TimestampType())])
+PROGRESS_TABLE = "_flow_progress"
+
+CAPTURE_TABLES = ["match_info_cdc", "players_info_cdc", "deliveries_cdc"]
+MODEL_TABLES = ["team", "game", "person", "points_table_season", "season_top_three", "scorecard", "game_player"]
+LOAD_TABLES = ["deliveries", "match_info", "players_info"]
 
 
 def run_players_upsert(store: TableStore, players_info: DataFrame, name: str = "players_current") -> str:
@@ -23,3 +55,116 @@ def run_players_upsert(store: TableStore, players_info: DataFrame, name: str = "
     pending = after_high_water_mark(players_info.select(*PROFILE_COLUMNS, TS), target, TS, "src_ts")
     batch = latest_by_key(pending, ["id"], TS).withColumnRenamed(TS, "src_ts")
     return store.merge_upsert(batch.select(*PLAYERS_CURRENT.fieldNames()), name, ["id"])
+
+
+class ProgressLog:
+    """Start and finish events per step of a run, kept as a small table in the store."""
+
+    def __init__(self, store: TableStore, run_id: str):
+        self.store, self.run_id = store, run_id
+        self.events: list[tuple[str, str]] = []
+        if store.exists(PROGRESS_TABLE):
+            rows = store.read(PROGRESS_TABLE, PROGRESS).filter(F.col("run_id") == run_id).select("step", "event").collect()
+            self.events = [(r.step, r.event) for r in rows]
+
+    def finished(self, step: str) -> bool:
+        return (step, "finished") in self.events
+
+    def interrupted(self, step: str) -> bool:
+        return (step, "started") in self.events and not self.finished(step)
+
+    def record(self, step: str, event: str) -> None:
+        now = datetime.now(timezone.utc)
+        self.store.append(self.store.spark.createDataFrame([(self.run_id, step, event, now)], PROGRESS), PROGRESS_TABLE)
+        self.events.append((step, event))
+
+
+def model_steps(store: TableStore, raw: Callable[[str], DataFrame], aliases: DataFrame, run_ts,
+                log: ProgressLog | None = None) -> list[tuple[str, Callable[[], object]]]:
+    """The capture and model steps, in dependency order, each reading stored inputs."""
+    def full_rescan(step: str) -> bool:
+        return log is not None and log.interrupted(step)
+
+    def cdc(step: str, job, schema) -> Callable[[], object]:
+        def run():
+            source = raw(step.replace("_cdc", ""))
+            if full_rescan(step) and store.exists(step):
+                # Re-capture against the whole target: appends only what the interrupted run missed.
+                return job(store, source, step, ignore_mark=True)
+            return job(store, source, step)
+        return run
+
+    match_cdc = lambda: store.read("match_info_cdc", MATCH_INFO)
+    players_cdc = lambda: store.read("players_info_cdc", PLAYERS_INFO_CDC)
+    contents = lambda: store.read("deliveries_cdc", DELIVERIES_CDC).select(*capture.DELIVERY_COLUMNS)
+
+    def build_roster():
+        teams = store.read("team")
+        mentions = roster.mention_roles(contents())
+        cands = roster.player_team_candidates(players_cdc(), teams)
+        resolved = roster.resolved_mentions(roster.exact_name_matches(mentions, cands),
+                                            roster.phonetic_name_matches(mentions, cands))
+        umps = roster.umpire_matches(roster.distinct_umpires(match_cdc()), players_cdc())
+        return store.rebuild(roster.game_player(resolved, umps, players_cdc()).select(*ROSTER.fieldNames()),
+                             "game_player")
+
+    return [
+        ("match_info_cdc", cdc("match_info_cdc", capture.run_match_info_cdc, MATCH_INFO)),
+        ("players_info_cdc", cdc("players_info_cdc", capture.run_players_info_cdc, PLAYERS_INFO_CDC)),
+        ("deliveries_cdc", cdc("deliveries_cdc", capture.run_deliveries_cdc, DELIVERIES_CDC)),
+        ("team", lambda: models.run_team(store, match_cdc(), aliases)),
+        ("game", lambda: models.run_game(store, match_cdc(), aliases, run_ts)),
+        ("person", lambda: models.run_person(store, players_cdc(), run_ts)),
+        ("points_table_season", lambda: store.rebuild(
+            models.points_table_season(match_cdc()).select(*STANDINGS.fieldNames()), "points_table_season")),
+        ("season_top_three", lambda: store.rebuild(
+            models.season_top_three(store.read("points_table_season")), "season_top_three")),
+        ("scorecard", lambda: store.rebuild(models.scorecard(contents(), match_cdc()), "scorecard")),
+        ("game_player", build_roster),
+    ]
+
+
+def run_steps(steps: Sequence[tuple[str, Callable[[], object]]], log: ProgressLog | None,
+              until: str | None = None) -> None:
+    """Run steps in order, skipping those the log shows finished; stop after ``until``."""
+    for name, job in steps:
+        if log is not None and log.finished(name):
+            if name == until:
+                return
+            continue
+        if log is not None:
+            log.record(name, "started")
+        job()
+        if log is not None:
+            log.record(name, "finished")
+        if name == until:
+            return
+
+
+def build_all_models(spark: SparkSession, store: TableStore, raw_tables: dict[str, DataFrame], aliases: DataFrame,
+                     run_ts=None, run_id: str | None = None, until: str | None = None) -> DataFrame:
+    """Capture tables, then the seven models, from published raw tables; returns the row counts."""
+    log = ProgressLog(store, run_id) if run_id else None
+    run_steps(model_steps(store, lambda n: raw_tables[n], aliases, run_ts, log), log, until)
+    return summary(spark, store, CAPTURE_TABLES + MODEL_TABLES)
+
+
+def refresh_all(spark: SparkSession, store: TableStore, sources: dict[str, Sequence[str]],
+                load_times: dict[str, object], aliases: DataFrame, run_ts=None, run_id: str | None = None,
+                until: str | None = None) -> DataFrame:
+    """Three loads, three capture tables and seven models, restartable by ``run_id``.
+
+    Without a ``run_id`` one is derived from the load times, so restarting with the same inputs
+    and run times resumes the same run, and a run started again after finishing changes nothing.
+    """
+    run_id = run_id or "refresh-" + "-".join(str(load_times[n]) for n in LOAD_TABLES)
+    log = ProgressLog(store, run_id)
+
+    def loads():
+        _, failures = load_all_sources(spark, store, sources, load_times)
+        if failures:
+            raise RuntimeError(f"loads failed, models not started: {sorted(failures)}") from next(iter(failures.values()))
+
+    steps = [("load_all_sources", loads)] + model_steps(store, lambda n: store.read(n), aliases, run_ts, log)
+    run_steps(steps, log, until)
+    return summary(spark, store, LOAD_TABLES + CAPTURE_TABLES + MODEL_TABLES)

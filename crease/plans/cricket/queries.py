@@ -330,6 +330,16 @@ def name_link_components(spark: SparkSession, folder: str) -> DataFrame:
     return roster.name_link_components(land.mentions, land.exact, land.phonetic)
 
 
+# ----- flows ---------------------------------------------------------------------------------------
+def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Capture tables then the seven models, from the landing folder's published raw tables."""
+    from crease.plans.cricket.flow import build_all_models as build
+
+    land = Landing(spark, folder)
+    raw = {"deliveries": land.deliveries, "match_info": land.match_info, "players_info": land.players_info}
+    return build(spark, _store(spark, "models"), raw, land.aliases)
+
+
 # ----- quarantines ---------------------------------------------------------------------------------
 def deliveries_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     land = Landing(spark, folder)
