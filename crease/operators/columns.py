@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +29,23 @@ def project_rename(df: DataFrame, mapping: Sequence[tuple[str | Column, str]]) -
     return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(dst) for src, dst in mapping])
 
 
+def utc_instant(value: datetime | str) -> datetime:
+    """A time-zone-aware instant; naive datetimes and ISO strings are read as UTC."""
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value)
+    return value if value.tzinfo is not None else value.replace(tzinfo=timezone.utc)
+
+
 def stamp_audit(df: DataFrame, run_ts: datetime | str | None = None, column: str = "elt_update_ts",
                 keep_as: str | None = None) -> DataFrame:
     """Set ``column`` to the run time (``current_timestamp()`` when none is given).
 
-    With ``keep_as`` the incoming value is kept under that name first.
+    A given run time without a zone is UTC, whatever the session time zone. With ``keep_as``
+    the incoming value is kept under that name first.
     """
     if keep_as:
         df = df.withColumn(keep_as, F.col(column))
-    value = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
+    value = F.current_timestamp() if run_ts is None else F.lit(utc_instant(run_ts))
     return df.withColumn(column, value)
 
 

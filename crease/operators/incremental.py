@@ -9,7 +9,7 @@ Keys compare NULL-safely, so a NULL key is one key value and is captured once.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,8 +69,14 @@ def after_high_water_mark(source: DataFrame, target: DataFrame | None, source_ts
 
 
 def max_or_default(df: DataFrame, column: str, default) -> Column:
-    """The global maximum of ``column`` as a scalar column, ``default`` on empty input."""
-    return df.select(F.coalesce(F.max(column), F.lit(default).cast(df.schema[column].dataType))).scalar()
+    """The global maximum of ``column`` as a scalar column, ``default`` on empty input.
+
+    A text default for a timestamp column is read as UTC.
+    """
+    typ = df.schema[column].dataType
+    if isinstance(default, str) and typ.typeName() == "timestamp":
+        default = datetime.fromisoformat(default).replace(tzinfo=timezone.utc)
+    return df.select(F.coalesce(F.max(column), F.lit(default).cast(typ))).scalar()
 
 
 def cdc_new_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str],

@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.text import initials_key, last_word, normalize_text, phonetic_key, remove_marker, replace_literal, strip_characters
+from crease.functions.text import (
+    initials_key,
+    last_word,
+    normalize_text,
+    phonetic_key,
+    remove_marker,
+    replace_literal,
+    strip_characters,
+)
 from crease.operators.columns import label_by_presence
 from crease.operators.graph import connected_components
 from crease.operators.matching import (
@@ -23,6 +31,7 @@ from crease.operators.matching import (
     prefer_match,
 )
 from crease.operators.relational import distinct_across, dominant_label, role_counts, union_padded
+from crease.session import ensure_checkpoint_dir
 
 ROLE_ORDER = ["BATSMAN", "BOWLER", ""]
 # Characters deleted from each listed team name, and the two-character list separator.
@@ -153,14 +162,18 @@ def name_link_components(mentions: DataFrame, exact: DataFrame, phonetic: DataFr
 
     Each mention links its people to the smallest of them (a star, never all pairs), which keeps
     the people connected exactly as the mention would; components are then found on people.
+    The linked edges are checkpointed once, so the matching above runs a single time.
     """
+    ensure_checkpoint_dir(exact.sparkSession)
     edges = (exact.unionByName(phonetic).filter(F.col("person_id").isNotNull())
              .select("team_name", "player_name", "person_id").distinct())
     hub = edges.groupBy("team_name", "player_name").agg(F.min("person_id").alias("hub"))
-    links = edges.join(hub, ["team_name", "player_name"]).select(F.col("hub").alias("src"), F.col("person_id").alias("dst"))
+    linked = edges.join(hub, ["team_name", "player_name"]).checkpoint()
+    links = linked.select(F.col("hub").alias("src"), F.col("person_id").alias("dst"))
     labels = connected_components(links.unionByName(links.select(F.col("dst").alias("src"), F.col("dst"))))
     persons = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_persons"))
-    mention_comp = (hub.join(labels, hub["hub"] == labels["node"])
+    hubs = linked.select("team_name", "player_name", "hub").distinct()
+    mention_comp = (hubs.join(labels, hubs["hub"] == labels["node"])
                     .groupBy("component").agg(F.count(F.lit(1)).alias("component_mentions")))
     return (labels.join(persons, "component").join(mention_comp, "component", "left")
             .select(F.col("node").alias("person_id"), F.col("component").alias("component_id"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.keys import surrogate_key
 from crease.functions.text import normalize_text, remove_marker
+from crease.operators.columns import utc_instant
 from crease.operators.incremental import cdc_classify, latest_by_key
 from crease.operators.relational import count_where, top_k_per_group
 from crease.plans.cricket.models import innings_totals, map_teams
@@ -202,8 +203,8 @@ def repeated_match_ids(match_info: DataFrame) -> DataFrame:
 
 
 def match_change_classes(match_info: DataFrame, cut: str = "2018-01-01 00:00:00") -> DataFrame:
-    """INSERT / DELETE / NO_CHANGE per match id between loads before ``cut`` and at or after it."""
-    cut_ts = F.lit(cut).cast("timestamp")
+    """INSERT / DELETE / NO_CHANGE per match id between loads before ``cut`` (UTC) and at or after it."""
+    cut_ts = F.lit(utc_instant(cut))
     before = match_info.filter(F.col(TS) < cut_ts)
     after = match_info.filter(F.col(TS) >= cut_ts)
     return cdc_classify(after, before, ["id"])
