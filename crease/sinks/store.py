@@ -119,10 +119,21 @@ class TableStore:
         return self.overwrite(upsert_rows(target, batch.select(*target.columns), keys), name)
 
     def publish_by_name(self, stage: str, name: str, columns: Sequence[str]) -> str:
-        """Replace ``name``'s rows with the staged rows, matching columns by name (ignoring case)."""
+        """Replace ``name``'s rows with the staged rows, matching columns by name (ignoring case).
+
+        When the staged columns already are ``columns`` in order, the staged version folder is
+        renamed into place as the table's next version (one metadata operation on file systems
+        with atomic rename); otherwise the rows are rewritten with their columns matched by name.
+        """
         staged = self.read(stage)
         by_lower = {c.lower(): c for c in staged.columns}
         missing = [c for c in columns if c.lower() not in by_lower]
         if missing:
             raise ValueError(f"stage {stage!r} lacks columns {missing}")
+        if list(staged.columns) == list(columns) and self._fs.getScheme() in ("file", "hdfs"):
+            source = self._Path(self.current_path(stage))
+            target = self._Path(f"{self.table_dir(name)}/v{self._next_version(name):06d}")
+            self._fs.mkdirs(target.getParent())
+            if self._fs.rename(source, target):
+                return target.toString()
         return self.overwrite(staged.select(*[F.col(by_lower[c.lower()]).alias(c) for c in columns]), name)
