@@ -35,6 +35,20 @@ def null_safe_anti_join(df: DataFrame, seen: DataFrame, keys: Sequence[str]) ->
                    "left_anti")
 
 
+def unseen_rows(batch: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of a (small) batch whose key (NULL-safe) is absent from a (large) ``seen`` table.
+
+    Same result as an anti-join, written as an outer join plus a NULL test on a marker column:
+    for an outer join Spark can build a runtime Bloom filter from the batch's keys and apply it
+    to the ``seen`` scan, so only target rows that may match are shuffled, and a capture run
+    costs in proportion to the new data rather than to the whole captured history.
+    """
+    marked = seen.select(*[F.col(k).alias(f"__seen_{i}") for i, k in enumerate(keys)]).withColumn(
+        "__seen", F.lit(True))
+    cond = null_safe_condition(batch, marked, keys, [f"__seen_{i}" for i in range(len(keys))])
+    return batch.join(marked, cond, "left").filter(F.col("__seen").isNull()).select(*batch.columns)
+
+
 def null_safe_semi_join(df: DataFrame, allowed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key (NULL-safe) is among ``allowed``'s keys."""
     renamed = allowed.select(*[F.col(k).alias(f"__ok_{i}") for i, k in enumerate(keys)])
@@ -82,7 +96,7 @@ def max_or_default(df: DataFrame, column: str, default) -> Column:
 def cdc_new_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str],
                    ts: str = "elt_update_ts") -> DataFrame:
     """Source rows whose key is unseen in the target, from each key's earliest pending load."""
-    return null_safe_anti_join(first_landed_by_key(source, keys, ts), target.select(*keys), keys)
+    return unseen_rows(first_landed_by_key(source, keys, ts), target.select(*keys), keys)
 
 
 def cdc_classify(source: DataFrame, target: DataFrame, keys: Sequence[str],
@@ -130,8 +144,7 @@ def cdc_new_by_content(source: DataFrame, target: DataFrame, columns: Sequence[s
     A corrected row is a new content, so both versions are kept.
     """
     fresh = first_landed_contents(source, columns, ts, hash_col)
-    return fresh.join(target.select(F.col(hash_col).alias("__seen")), F.col(hash_col) == F.col("__seen"),
-                      "left_anti")
+    return unseen_rows(fresh, target.select(hash_col), [hash_col])
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], ts: str = "elt_update_ts") -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crease.functions.keys import surrogate_key
-from crease.operators.incremental import first_landed_by_key, null_safe_anti_join
+from crease.operators.incremental import first_landed_by_key, unseen_rows
 from crease.sinks.store import TableStore
 
 # Functions here run in Python workers; they travel by value so executors need only PySpark.
@@ -78,7 +78,7 @@ def points_batch(store: TableStore, captured: str, points: str):
         if seen is None or seen.filter(F.col(BATCH_COL) == batch_id).limit(1).count() == 0:
             fresh = first_landed_by_key(rows, ["id"], TS)
             if seen is not None:
-                fresh = null_safe_anti_join(fresh, seen.filter(F.col(BATCH_COL) < batch_id), ["id"])
+                fresh = unseen_rows(fresh, seen.filter(F.col(BATCH_COL) < batch_id), ["id"])
             store.append(fresh.withColumn(BATCH_COL, F.lit(batch_id)), captured)
         new = store.read(captured).filter(F.col(BATCH_COL) == batch_id)
         added = new.groupBy("season", F.col("winner").alias("team_name")).agg(
