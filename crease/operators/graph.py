@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 200) -> DataFrame:
     """Return (node, component) where component is the smallest node id of the node's component.
 
-    Isolated nodes appear only when given as a self-edge (src = dst).
+    Isolated nodes appear only when given as a self-edge (src = dst). Rounds continue until no
+    label changes; pointer jumping makes that logarithmic in the longest chain, so ``max_rounds``
+    is only a guard that raises instead of ever returning unconverged labels.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -43,5 +45,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                    .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -242,6 +242,14 @@ def super_over_results(spark: SparkSession, folder: str) -> DataFrame:
     return stats.super_over_results(Landing(spark, folder).contents)
 
 
+def partnership_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.partnership_runs(Landing(spark, folder).contents)
+
+
+def bowler_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.bowler_spells(Landing(spark, folder).contents)
+
+
 def orphan_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     land = Landing(spark, folder)
     return stats.orphan_deliveries(land.deliveries, land.match_info)

@@ -244,6 +244,26 @@ REFERENCE_SQL = {
         SELECT match_id, inning, batting_team, sum(total_runs)::BIGINT AS runs,
                count(*) FILTER (WHERE dismissal_kind IS NOT NULL AND dismissal_kind <> '') AS wickets, count(*) AS deliveries
         FROM contents WHERE is_super_over = 1 GROUP BY ALL"""),
+    "partnership_runs": with_ctes(["contents"], """
+        SELECT match_id, inning, batting_team, least(batsman, non_striker) AS batter_a,
+               greatest(batsman, non_striker) AS batter_b, sum(total_runs)::BIGINT AS runs,
+               count(*) FILTER (WHERE wide_runs = 0 AND noball_runs = 0) AS legal_balls
+        FROM contents WHERE batsman IS NOT NULL AND non_striker IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""),
+    "bowler_spells": with_ctes(["contents"], """
+        , overs AS (
+          SELECT match_id, inning, bowling_team, bowler, over, sum(batsman_runs + wide_runs + noball_runs) AS runs,
+                 count(*) FILTER (WHERE dismissal_kind IS NOT NULL AND dismissal_kind NOT IN
+                   ('', 'run out', 'retired hurt', 'obstructing the field')) AS wickets
+          FROM contents WHERE bowler IS NOT NULL GROUP BY ALL),
+        marked AS (
+          SELECT *, CASE WHEN lag(over) OVER w IS NULL OR over - lag(over) OVER w > 2 THEN 1 ELSE 0 END AS s
+          FROM overs WINDOW w AS (PARTITION BY match_id, inning, bowling_team, bowler ORDER BY over)),
+        numbered AS (
+          SELECT *, sum(s) OVER (PARTITION BY match_id, inning, bowling_team, bowler ORDER BY over) AS spell
+          FROM marked)
+        SELECT match_id, inning, bowling_team, bowler, CAST(spell AS INTEGER) AS spell, min(over) AS first_over,
+               max(over) AS last_over, count(*) AS overs, sum(runs)::BIGINT AS runs, sum(wickets)::BIGINT AS wickets
+        FROM numbered GROUP BY match_id, inning, bowling_team, bowler, spell"""),
     "orphan_deliveries": """
         SELECT match_id, count(*) AS rows, min(elt_update_ts) AS first_landed, max(elt_update_ts) AS last_landed
         FROM deliveries WHERE match_id NOT IN (SELECT id FROM match_info WHERE id IS NOT NULL) GROUP BY match_id""",

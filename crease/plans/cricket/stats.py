@@ -175,6 +175,43 @@ def super_over_results(contents: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("deliveries")))
 
 
+def partnership_runs(contents: DataFrame) -> DataFrame:
+    """Runs and balls added while each pair of batters was together, per innings.
+
+    The pair is unordered (the smaller name first); balls without a non-striker are left out.
+    """
+    together = contents.filter(F.col("batsman").isNotNull() & F.col("non_striker").isNotNull())
+    return (together.groupBy("match_id", "inning", "batting_team",
+                             F.least("batsman", "non_striker").alias("batter_a"),
+                             F.greatest("batsman", "non_striker").alias("batter_b"))
+            .agg(F.sum("total_runs").cast("bigint").alias("runs"),
+                 count_where((F.col("wide_runs") == 0) & (F.col("noball_runs") == 0)).alias("legal_balls")))
+
+
+def bowler_spells(contents: DataFrame, gap: int = 2) -> DataFrame:
+    """Spells: runs of a bowler's overs in an innings with no more than ``gap`` between them.
+
+    A bowler alternating ends bowls every second over, so a spell breaks when the next over he
+    bowls is more than ``gap`` overs after the previous one. Balls are reduced to one row per
+    (innings, bowler, over) before the window, which then orders only that bowler's overs.
+    """
+    credited = F.col("dismissal_kind").isNotNull() & ~F.col("dismissal_kind").isin(*NOT_BOWLER_WICKETS)
+    overs = (contents.filter(F.col("bowler").isNotNull())
+             .groupBy("match_id", "inning", "bowling_team", "bowler", "over")
+             .agg(F.sum(F.col("batsman_runs") + F.col("wide_runs") + F.col("noball_runs")).alias("runs"),
+                  count_where(credited).alias("wickets")))
+    key = ["match_id", "inning", "bowling_team", "bowler"]
+    w = Window.partitionBy(*key).orderBy("over")
+    starts = F.when(F.lag("over").over(w).isNull() | (F.col("over") - F.lag("over").over(w) > gap), 1).otherwise(0)
+    numbered = overs.withColumn("spell", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy(*key, "spell")
+            .agg(F.min("over").alias("first_over"), F.max("over").alias("last_over"),
+                 F.count(F.lit(1)).alias("overs"), F.sum("runs").cast("bigint").alias("runs"),
+                 F.sum("wickets").cast("bigint").alias("wickets"))
+            .select(*key, F.col("spell").cast("int").alias("spell"), "first_over", "last_over", "overs", "runs",
+                    "wickets"))
+
+
 # ----- feed health --------------------------------------------------------------------------------
 def orphan_deliveries(deliveries: DataFrame, match_info: DataFrame) -> DataFrame:
     """Matches with balls but no match document in any load (reduced per match before the join)."""
