@@ -367,3 +367,19 @@ REFERENCE_SQL = {
                count(*) FILTER (WHERE tables > 1) AS sources
         FROM per_text GROUP BY 1 HAVING count(*) >= 2""",
 }
+
+
+# Dimensions whose ``elt_update_ts`` is the time of the writing run: every other column, stated
+# in SQL (the run time itself is checked separately).
+DIMENSION_SQL_WITHOUT_RUN_TIME = {
+    "game": with_ctes(["match_info_cdc"], f"""
+        SELECT id AS match_id, season, venue AS match_stadium, city AS match_city, date AS match_date,
+               {mapped('team1')} AS team1, {mapped('team2')} AS team2, {mapped('toss_winner')} AS toss_winner,
+               toss_decision, result AS match_result, dl_applied, {mapped('winner')} AS match_winner, win_by_runs,
+               win_by_wickets, player_of_match, umpire1, umpire2, umpire3, elt_update_ts AS src_ts
+        FROM match_info_cdc"""),
+    "person": with_ctes(["players_info_cdc"], """
+        SELECT id AS person_id, name AS person_name, country, full_name, birthdate, birthplace, died, date_of_death,
+               age, major_teams, batting_style, bowling_style, other, awards, elt_update_ts AS src_ts
+        FROM players_info_cdc"""),
+}
