@@ -39,6 +39,10 @@ DELIVERY_COLUMNS = [
 BATCH_COL = "_batch_id"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def upsert_batch(store: TableStore, name: str, keys: list[str]):
     """A ``foreachBatch`` function replacing sink rows by key with the micro-batch's rows."""
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -46,6 +50,29 @@ def upsert_batch(store: TableStore, name: str, keys: list[str]):
     return process
 
 
+def use_disk_state(spark) -> None:
+    """Keep streaming state in RocksDB on local disk (with checkpointed changelogs), not in the heap.
+
+    The content de-duplication keeps every hash ever seen, which outgrows executor memory on a
+    long feed. Only applied when the session has not chosen a provider; a checkpoint keeps the
+    provider it was started with.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    default = spark.sparkContext.getConf().get(STATE_PROVIDER_CONF, None)
+    if default is None and (current is None or current.endswith("HDFSBackedStateStoreProvider")):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
+def start_keyed_sink(view: DataFrame, store: TableStore, name: str, keys: list[str], checkpoint: str,
+                     available_now: bool = True):
+    """Run a stateful streaming view in update mode, upserting each micro-batch into ``name``."""
+    use_disk_state(view.sparkSession)
+    writer = (view.writeStream.outputMode("update").foreachBatch(upsert_batch(store, name, keys))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 # ----- innings totals ------------------------------------------------------------------------------
 def live_innings(stream: DataFrame) -> DataFrame:
     """Innings totals over distinct ball contents; repeats of a seen content add nothing."""
