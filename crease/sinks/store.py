@@ -89,11 +89,20 @@ class TableStore:
         return path
 
     def append(self, df: DataFrame, name: str) -> str:
-        """Add rows to the current version, creating the table on first use."""
+        """Add rows to the current version, creating the table on first use.
+
+        Columns are matched to the table's by name, ignoring case, whatever their order; a
+        missing column is an error rather than a silent NULL.
+        """
         path = self.current_path(name)
         if path is None:
             return self.overwrite(df, name)
-        df.write.mode("append").parquet(path)
+        existing = self.spark.read.parquet(path).columns
+        by_lower = {c.lower(): c for c in df.columns}
+        missing = [c for c in existing if c.lower() not in by_lower]
+        if missing:
+            raise ValueError(f"rows for {name!r} lack columns {missing}")
+        df.select(*[F.col(by_lower[c.lower()]).alias(c) for c in existing]).write.mode("append").parquet(path)
         return path
 
     def truncate(self, name: str, schema: StructType) -> str:

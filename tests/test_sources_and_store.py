@@ -77,3 +77,12 @@ def test_store_versions_and_upsert(spark):
     assert sorted(map(tuple, store.read("t").collect()), key=repr) == sorted([(1, "b"), (None, "m"), (2, "c")], key=repr)
     store.truncate("t", StructType.fromDDL(schema))
     assert store.read("t").count() == 0 and store.read("t").columns == ["k", "v"]
+
+
+def test_append_matches_columns_by_name(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.append(spark.createDataFrame([(1, "a")], "k bigint, v string"), "t")
+    store.append(spark.createDataFrame([("b", 2)], "V string, K bigint"), "t")
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, "a"), (2, "b")]
+    with pytest.raises(ValueError):
+        store.append(spark.createDataFrame([(3,)], "k bigint"), "t")
