@@ -126,15 +126,16 @@ def first_landed_contents(df: DataFrame, columns: Sequence[str], ts: str = "elt_
     """One row per content hash: the content and the smallest ``ts`` among its rows.
 
     Exact repeats collapse map-side (a group of copies, however large, becomes one row before the
-    shuffle). Should two different contents ever share a hash, the one landed first stays (a
-    second, independent 64-bit hash of the content breaks a tie in load time deterministically,
-    so the guard sorts on two fixed-width keys rather than on every column).
+    shuffle), and the hash is computed after that, once per distinct content, so it neither
+    widens the shuffle key nor is computed for repeats. Should two different contents ever share
+    a hash, the one landed first stays (a second, independent 64-bit hash of the content breaks
+    a tie in load time, so the guard sorts on two fixed-width keys rather than on every column).
     """
-    hashed = df.select(surrogate_key(columns).alias(hash_col), *columns, ts)
-    firsts = hashed.groupBy(hash_col, *columns).agg(F.min(ts).alias(ts))
+    firsts = df.groupBy(*columns).agg(F.min(ts).alias(ts))
+    hashed = firsts.select(surrogate_key(columns).alias(hash_col), *columns, ts)
     order = [F.col(ts), F.xxhash64(*columns)]
     rn = F.row_number().over(Window.partitionBy(hash_col).orderBy(*order))
-    return firsts.withColumn("__rn", rn).filter("__rn = 1").drop("__rn")
+    return hashed.withColumn("__rn", rn).filter("__rn = 1").drop("__rn")
 
 
 def cdc_new_by_content(source: DataFrame, target: DataFrame, columns: Sequence[str],
