@@ -1,7 +1,7 @@
 """The whole refresh as one restartable job: loads, change capture, then models.
 
 Steps run in dependency order (loads before capture, capture before models, ``team`` before the
-roster, standings before the top three). Every step reads its inputs from the stored tables of
+roster, standings before the top three); independent steps of one level run concurrently. Every step reads its inputs from the stored tables of
 earlier steps, never from a lazy plan of a table that has since changed. A progress log in the
 store records when each step of a run starts and finishes, so a restarted run skips finished
 steps and redoes an interrupted one safely: loads and rebuilds replace whole table versions, the
@@ -12,7 +12,9 @@ trusting the high-water mark).
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +60,14 @@ def run_players_upsert(store: TableStore, players_info: DataFrame, name: str = "
 
 
 class ProgressLog:
-    """Start and finish events per step of a run, kept as a small table in the store."""
+    """Start and finish events per step of a run, kept as a small table in the store.
+
+    Steps of one level may finish concurrently; their events are written one at a time.
+    """
 
     def __init__(self, store: TableStore, run_id: str):
         self.store, self.run_id = store, run_id
+        self.lock = threading.Lock()
         self.events: list[tuple[str, str]] = []
         if store.exists(PROGRESS_TABLE):
             rows = store.read(PROGRESS_TABLE, PROGRESS).filter(F.col("run_id") == run_id).select("step", "event").collect()
@@ -74,9 +80,11 @@ class ProgressLog:
         return (step, "started") in self.events and not self.finished(step)
 
     def record(self, step: str, event: str) -> None:
-        now = datetime.now(timezone.utc)
-        self.store.append(self.store.spark.createDataFrame([(self.run_id, step, event, now)], PROGRESS), PROGRESS_TABLE)
-        self.events.append((step, event))
+        with self.lock:
+            now = datetime.now(timezone.utc)
+            self.store.append(self.store.spark.createDataFrame([(self.run_id, step, event, now)], PROGRESS),
+                              PROGRESS_TABLE)
+            self.events.append((step, event))
 
 
 def model_steps(store: TableStore, raw: Callable[[str], DataFrame], aliases: DataFrame, run_ts,
@@ -124,34 +132,60 @@ def model_steps(store: TableStore, raw: Callable[[str], DataFrame], aliases: Dat
     ]
 
 
+# Steps that depend on nothing after the previous level; each level's steps run concurrently.
+LEVELS = [
+    ["load_all_sources"],
+    ["match_info_cdc", "players_info_cdc", "deliveries_cdc"],
+    ["team", "game", "person", "points_table_season", "scorecard"],
+    ["season_top_three", "game_player"],
+]
+
+
 def run_steps(steps: Sequence[tuple[str, Callable[[], object]]], log: ProgressLog | None,
-              until: str | None = None) -> None:
-    """Run steps in order, skipping those the log shows finished; stop after ``until``."""
-    for name, job in steps:
+              until: str | None = None, parallel: int = 4) -> None:
+    """Run steps level by level, the steps of a level concurrently (Spark runs their jobs side by
+    side); skip steps the log shows finished; stop after the level holding ``until`` (running only
+    ``until`` and the steps before it in that level's order).
+    """
+    jobs = dict(steps)
+    order = [name for name, _ in steps]
+
+    def run_one(name: str) -> None:
         if log is not None and log.finished(name):
-            if name == until:
-                return
-            continue
+            return
         if log is not None:
             log.record(name, "started")
-        job()
+        jobs[name]()
         if log is not None:
             log.record(name, "finished")
-        if name == until:
+
+    for level in LEVELS:
+        names = [n for n in level if n in jobs]
+        if until in names:
+            names = names[:names.index(until) + 1]
+        if names:
+            with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+                for fut in [pool.submit(run_one, n) for n in names]:
+                    fut.result()
+        if until in names:
             return
+    leftover = [n for n in order if not any(n in lv for lv in LEVELS)]
+    for name in leftover:
+        run_one(name)
 
 
 def build_all_models(spark: SparkSession, store: TableStore, raw_tables: dict[str, DataFrame], aliases: DataFrame,
-                     run_ts=None, run_id: str | None = None, until: str | None = None) -> DataFrame:
+                     run_ts=None, run_id: str | None = None, until: str | None = None,
+                     parallel: int = 4) -> DataFrame:
     """Capture tables, then the seven models, from published raw tables; returns the row counts."""
     log = ProgressLog(store, run_id) if run_id else None
-    run_steps(model_steps(store, lambda n: raw_tables[n], aliases, run_ts, log), log, until)
+    run_steps(model_steps(store, lambda n: raw_tables[n], aliases, run_ts, log), log, until, parallel)
     return summary(spark, store, CAPTURE_TABLES + MODEL_TABLES)
 
 
 def refresh_all(spark: SparkSession, store: TableStore, sources: dict[str, Sequence[str]],
                 load_times: dict[str, object], aliases: DataFrame, run_ts=None, run_id: str | None = None,
-                until: str | None = None) -> DataFrame:
+                until: str | None = None, parallel: int = 4) -> DataFrame:
     """Three loads, three capture tables and seven models, restartable by ``run_id``.
 
     Without a ``run_id`` one is derived from the load times, so restarting with the same inputs
@@ -166,5 +200,5 @@ def refresh_all(spark: SparkSession, store: TableStore, sources: dict[str, Seque
             raise RuntimeError(f"loads failed, models not started: {sorted(failures)}") from next(iter(failures.values()))
 
     steps = [("load_all_sources", loads)] + model_steps(store, lambda n: store.read(n), aliases, run_ts, log)
-    run_steps(steps, log, until)
+    run_steps(steps, log, until, parallel)
     return summary(spark, store, LOAD_TABLES + CAPTURE_TABLES + MODEL_TABLES)
