@@ -62,6 +62,16 @@ def test_csv_null_tokens_text_overrides_and_names(spark):
                                                                   (1, 2, None, None, None)]
 
 
+def test_csv_files_with_other_headers_fail(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write(",id,note\n0,1,x\n")
+    with open(f"{folder}/b.csv", "w", encoding="utf-8") as fh:
+        fh.write(",note,id\n0,y,2\n")
+    with pytest.raises(Exception):
+        scan_csv(spark, [f"{folder}/a.csv", f"{folder}/b.csv"], {"id": "bigint"}).collect()
+
+
 def test_column_name_collision_fails(spark):
     df = spark.createDataFrame([(1, 2, 3)], "_c0 int, `a b` int, `a-b` int")
     with pytest.raises(ValueError):
