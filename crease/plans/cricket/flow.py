@@ -93,7 +93,7 @@ def model_steps(store: TableStore, raw: Callable[[str], DataFrame], aliases: Dat
     def full_rescan(step: str) -> bool:
         return log is not None and log.interrupted(step)
 
-    def cdc(step: str, job, schema) -> Callable[[], object]:
+    def cdc(step: str, job) -> Callable[[], object]:
         def run():
             source = raw(step.replace("_cdc", ""))
             if full_rescan(step) and store.exists(step):
@@ -102,9 +102,15 @@ def model_steps(store: TableStore, raw: Callable[[str], DataFrame], aliases: Dat
             return job(store, source, step)
         return run
 
-    match_cdc = lambda: store.read("match_info_cdc", MATCH_INFO)
-    players_cdc = lambda: store.read("players_info_cdc", PLAYERS_INFO_CDC)
-    contents = lambda: store.read("deliveries_cdc", DELIVERIES_CDC).select(*capture.DELIVERY_COLUMNS)
+    def match_cdc() -> DataFrame:
+        return store.read("match_info_cdc", MATCH_INFO)
+
+    def players_cdc() -> DataFrame:
+        return store.read("players_info_cdc", PLAYERS_INFO_CDC)
+
+    def contents() -> DataFrame:
+        # Captured balls are distinct contents already: no de-duplication shuffle is needed.
+        return store.read("deliveries_cdc", DELIVERIES_CDC).select(*capture.DELIVERY_COLUMNS)
 
     def build_roster():
         teams = store.read("team")
@@ -117,9 +123,9 @@ def model_steps(store: TableStore, raw: Callable[[str], DataFrame], aliases: Dat
                              "game_player")
 
     return [
-        ("match_info_cdc", cdc("match_info_cdc", capture.run_match_info_cdc, MATCH_INFO)),
-        ("players_info_cdc", cdc("players_info_cdc", capture.run_players_info_cdc, PLAYERS_INFO_CDC)),
-        ("deliveries_cdc", cdc("deliveries_cdc", capture.run_deliveries_cdc, DELIVERIES_CDC)),
+        ("match_info_cdc", cdc("match_info_cdc", capture.run_match_info_cdc)),
+        ("players_info_cdc", cdc("players_info_cdc", capture.run_players_info_cdc)),
+        ("deliveries_cdc", cdc("deliveries_cdc", capture.run_deliveries_cdc)),
         ("team", lambda: models.run_team(store, match_cdc(), aliases)),
         ("game", lambda: models.run_game(store, match_cdc(), aliases, run_ts)),
         ("person", lambda: models.run_person(store, players_cdc(), run_ts)),

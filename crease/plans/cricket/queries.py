@@ -13,7 +13,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.plans.cricket import capture, checks, estimates, models, roster, stats
-from crease.plans.cricket.schemas import PROFILE_COLUMNS, TS
 from crease.session import fresh_dir
 from crease.sinks.store import TableStore
 
@@ -390,4 +389,4 @@ def approx_frequent_batters(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "TableStore", "Landing", "annotations", "cached_property", "capture", "checks",
-    "estimates", "models", "roster", "stats", "fresh_dir", "PROFILE_COLUMNS", "TS"}]
+    "estimates", "models", "roster", "stats", "fresh_dir"}]

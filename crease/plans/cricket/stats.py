@@ -15,7 +15,7 @@ from crease.functions.text import normalize_text, remove_marker
 from crease.operators.columns import utc_instant
 from crease.operators.incremental import cdc_classify, latest_by_key
 from crease.operators.relational import count_where, top_k_per_group
-from crease.plans.cricket.models import innings_totals, map_teams
+from crease.plans.cricket.models import map_teams
 from crease.plans.cricket.roster import team_items
 from crease.plans.cricket.schemas import DELIVERY_COLUMNS, MATCH_COLUMNS, PROFILE_COLUMNS, TS
 
