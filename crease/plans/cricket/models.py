@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from crease.operators.columns import canonicalize_values, project_rename, stamp_audit
 from crease.operators.incremental import after_high_water_mark, null_safe_anti_join
-from crease.operators.relational import award_points, count_where, distinct_across, rank_within
+from crease.operators.relational import (
+    award_points,
+    count_where,
+    distinct_across,
+    join_dimension,
+    join_last_period,
+    rank_within,
+)
 from crease.plans.cricket.schemas import GAME, PERSON, TEAM, TS
 from crease.sinks.store import TableStore
 
@@ -128,10 +135,10 @@ def scorecard(contents: DataFrame, match_cdc: DataFrame) -> DataFrame:
     matches = match_cdc.select(F.col("id").alias("match_id"), "season", "venue", "city",
                                F.col("date").alias("match_date"), "winner")
     keys = ["match_id", "season", "venue", "city", "match_date", "winner", "inning", "batting_team"]
-    totals = (innings.join(matches, "match_id")
+    totals = (join_dimension(innings, matches, "match_id")
               .groupBy(*keys)
               .agg(F.sum("runs").cast("bigint").alias("runs"), F.sum("wickets").cast("bigint").alias("wicket_gone"),
                    F.max("last_over").alias("over")))
     balls = legal_balls_per_over(contents)
-    return (totals.join(balls, ["match_id", "inning", "over"], "left")
+    return (join_last_period(totals, balls, ["match_id", "inning"], "over")
             .select(*keys, "runs", "wicket_gone", "over", F.coalesce("balls", F.lit(0)).cast("bigint").alias("balls")))
