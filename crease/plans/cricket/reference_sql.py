@@ -131,6 +131,17 @@ CTES = {
           OR {norm('u.umpire')} = {norm(initials('p.full_name'))})""",
 }
 
+CTES["game_player"] = "game_player AS (" + """
+        SELECT DISTINCT * FROM (
+          SELECT r.person_id, r.team_name, r.player_name, r.full_name,
+                 CASE WHEN r.role = '' AND p.id IS NOT NULL THEN
+                   CASE WHEN p.batting_style IS NOT NULL THEN 'BATSMAN' WHEN p.bowling_style IS NOT NULL THEN 'BOWLER'
+                        ELSE '' END ELSE r.role END AS role
+          FROM resolved r LEFT JOIN players_info_cdc p ON r.role = '' AND p.id = r.person_id
+          UNION ALL
+          SELECT person_id, NULL, umpire, full_name, 'UMPIRE' FROM umpire_matches) g
+        WHERE person_id IS NOT NULL""" + ")"
+
 # Dependencies of each shared CTE, so that a statement only includes what it needs.
 DEPENDS = {
     "innings": ["contents"], "legal": ["contents"], "scorecard": ["contents", "match_info_cdc", "legal"],
@@ -138,10 +149,17 @@ DEPENDS = {
     "candidates": ["players_info_cdc", "teams"], "exact": ["mentions", "candidates"],
     "phonetic": ["mentions", "candidates"], "resolved": ["exact", "phonetic"], "umpires": ["match_info_cdc"],
     "umpire_matches": ["umpires", "players_info_cdc"],
+    "game_player": ["resolved", "umpire_matches", "players_info_cdc"],
 }
 
 
-def with_ctes(names: list[str], body: str) -> str:
+def with_ctes(names: list[str], body: str, overrides: dict[str, str] | None = None) -> str:
+    """``WITH`` the named shared statements (and what they depend on), then ``body``.
+
+    ``overrides`` replaces a shared statement's definition, e.g. to state a result over other
+    inputs.
+    """
+    defs = dict(CTES, **(overrides or {}))
     order: list[str] = []
 
     def visit(n: str) -> None:
@@ -151,7 +169,7 @@ def with_ctes(names: list[str], body: str) -> str:
             order.append(n)
     for n in names:
         visit(n)
-    return "WITH " + ",\n".join(CTES[n] for n in order) + "\n" + body
+    return "WITH " + ",\n".join(defs[n] for n in order) + "\n" + body
 
 
 REFERENCE_SQL = {
@@ -305,16 +323,7 @@ REFERENCE_SQL = {
           SELECT DISTINCT m.rid, u.person_id FROM (SELECT row_number() OVER () AS rid, * FROM match_info_cdc) m
           JOIN umpire_matches u ON u.umpire IN (m.umpire1, m.umpire2, m.umpire3) AND u.person_id IS NOT NULL) x
         GROUP BY person_id"""),
-    "game_player": with_ctes(["resolved", "umpire_matches"], """
-        SELECT DISTINCT * FROM (
-          SELECT r.person_id, r.team_name, r.player_name, r.full_name,
-                 CASE WHEN r.role = '' AND p.id IS NOT NULL THEN
-                   CASE WHEN p.batting_style IS NOT NULL THEN 'BATSMAN' WHEN p.bowling_style IS NOT NULL THEN 'BOWLER'
-                        ELSE '' END ELSE r.role END AS role
-          FROM resolved r LEFT JOIN players_info_cdc p ON r.role = '' AND p.id = r.person_id
-          UNION ALL
-          SELECT person_id, NULL, umpire, full_name, 'UMPIRE' FROM umpire_matches) g
-        WHERE person_id IS NOT NULL"""),
+    "game_player": with_ctes(["game_player"], "SELECT * FROM game_player"),
     "unresolved_mentions": with_ctes(["resolved"], """
         SELECT m.* FROM mentions m WHERE m.team_name IS NULL OR NOT EXISTS (
           SELECT 1 FROM resolved r WHERE r.team_name = m.team_name AND r.player_name = m.player_name
@@ -383,3 +392,27 @@ DIMENSION_SQL_WITHOUT_RUN_TIME = {
                age, major_teams, batting_style, bowling_style, other, awards, elt_update_ts AS src_ts
         FROM players_info_cdc"""),
 }
+
+
+def table_counts(overrides: dict[str, str] | None = None, extra: list[tuple[str, str]] | None = None) -> str:
+    """(table_name, row_count) of the capture and modelled tables, as one statement."""
+    parts = list(extra or []) + [
+        ("match_info_cdc", "SELECT count(*) FROM match_info_cdc"),
+        ("players_info_cdc", "SELECT count(*) FROM players_info_cdc"),
+        ("deliveries_cdc", "SELECT count(*) FROM contents"),
+        ("team", "SELECT count(*) FROM teams"),
+        ("game", "SELECT count(*) FROM match_info_cdc"),
+        ("person", "SELECT count(*) FROM players_info_cdc"),
+        ("points_table_season", "SELECT count(*) FROM points"),
+        ("season_top_three", "SELECT count(*) FROM points WHERE rnk <= 3"),
+        ("scorecard", "SELECT count(*) FROM scorecard"),
+        ("game_player", "SELECT count(*) FROM game_player"),
+    ]
+    body = " UNION ALL ".join(f"SELECT '{n}' AS table_name, CAST(({q}) AS BIGINT) AS row_count" for n, q in parts)
+    names = ["match_info_cdc", "players_info_cdc", "contents", "teams", "points", "scorecard", "game_player"]
+    return with_ctes(names, body, overrides)
+
+
+REFERENCE_SQL["game_player_appended"] = (
+    f"SELECT * FROM ({REFERENCE_SQL['game_player']}) UNION ALL SELECT * FROM ({REFERENCE_SQL['game_player']})")
+REFERENCE_SQL["build_all_models"] = table_counts()
