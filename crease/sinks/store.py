@@ -35,29 +35,29 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _complete_versions(self, name: str) -> list[int]:
+    def _versions(self, name: str) -> list[int]:
+        """Version numbers present (complete or not), newest first: one directory listing."""
         base = self._Path(self.table_dir(name))
         if not self._fs.exists(base):
             return []
-        out = []
-        for status in self._fs.listStatus(base):
-            n = status.getPath().getName()
-            if status.isDirectory() and n.startswith("v") and n[1:].isdigit():
-                if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                    out.append(int(n[1:]))
-        return sorted(out)
+        nums = [int(st.getPath().getName()[1:]) for st in self._fs.listStatus(base)
+                if st.isDirectory() and st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit()]
+        return sorted(nums, reverse=True)
+
+    def _newest_complete(self, name: str) -> int | None:
+        """The newest version with a ``_SUCCESS`` marker, checking from the newest down."""
+        for n in self._versions(name):
+            if self._fs.exists(self._Path(f"{self.table_dir(name)}/v{n:06d}/_SUCCESS")):
+                return n
+        return None
 
     def _next_version(self, name: str) -> int:
-        base = self._Path(self.table_dir(name))
-        if not self._fs.exists(base):
-            return 1
-        nums = [int(s.getPath().getName()[1:]) for s in self._fs.listStatus(base)
-                if s.getPath().getName().startswith("v") and s.getPath().getName()[1:].isdigit()]
-        return max(nums, default=0) + 1
+        versions = self._versions(name)
+        return (versions[0] if versions else 0) + 1
 
     def current_path(self, name: str) -> str | None:
-        versions = self._complete_versions(name)
-        return f"{self.table_dir(name)}/v{versions[-1]:06d}" if versions else None
+        newest = self._newest_complete(name)
+        return f"{self.table_dir(name)}/v{newest:06d}" if newest is not None else None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
