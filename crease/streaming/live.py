@@ -164,3 +164,19 @@ def load_volume_windows(stream: DataFrame, delay: str = "0 seconds") -> DataFram
                 .agg(F.count(F.lit(1)).alias("rows"), F.collect_set("match_id").alias("match_ids")))
     return windowed.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                            "rows", F.size("match_ids").cast("bigint").alias("matches"))
+
+
+def final_load_volume_windows(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Each UTC day window emitted once, when the watermark passes its end (append mode).
+
+    Two chained stateful aggregations: rows per (day, match), then per day the sum of rows and
+    the number of matches, so distinct matches are counted exactly without keeping a set per
+    window. The newest window is emitted only when a later load moves the watermark past it.
+    """
+    per_match = (stream.withWatermark(TS, delay)
+                 .groupBy(F.window(TS, "1 day").alias("day"), "match_id")
+                 .agg(F.count(F.lit(1)).alias("rows")))
+    per_day = (per_match.groupBy(F.window(F.window_time("day"), "1 day").alias("w"))
+               .agg(F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("matches")))
+    return per_day.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows",
+                          "matches")
