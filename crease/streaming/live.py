@@ -1,7 +1,8 @@
 """Live reports over landed loads read as a stream, kept current in sink tables.
 
 - Innings totals: distinct ball contents (state keeps the hashes seen) aggregated per innings,
-  emitted in update mode and upserted into the sink by key.
+  emitted in update mode; each micro-batch appends its changed rows and readers take the newest
+  row per key (merge on read), so a micro-batch never rewrites the sink.
 - Season standings: each match id counted from its first load only. Capture and points are
   applied per micro-batch and tagged with the batch id inside the published version, so a
   replayed micro-batch is recognised and never counted twice.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crease.functions.keys import surrogate_key
-from crease.operators.incremental import first_landed_by_key, unseen_rows
+from crease.operators.incremental import first_landed_by_key, latest_by_key, unseen_rows
 from crease.sinks.store import TableStore
 
 # Functions here run in Python workers; they travel by value so executors need only PySpark.
@@ -50,6 +51,30 @@ def upsert_batch(store: TableStore, name: str, keys: list[str]):
     return process
 
 
+def append_changes(store: TableStore, name: str):
+    """A ``foreachBatch`` function appending the micro-batch's changed rows, tagged with its id.
+
+    Each micro-batch writes only what changed (update mode emits changed keys), so its cost does
+    not grow with the sink. A replayed micro-batch finds its id already written and adds nothing.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if store.exists(name) and store.read(name).filter(F.col(BATCH_COL) == batch_id).limit(1).count() > 0:
+            return
+        store.append(batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), name)
+    return process
+
+
+def current_rows(store: TableStore, name: str, keys: list[str]) -> DataFrame:
+    """The sink as of its latest micro-batch: per key, the row written by the newest batch."""
+    return latest_by_key(store.read(name), keys, BATCH_COL).drop(BATCH_COL)
+
+
+def compact_changes(store: TableStore, name: str, keys: list[str]) -> str:
+    """Rewrite the change rows as one version holding only each key's current row."""
+    latest = latest_by_key(store.read(name), keys, BATCH_COL)
+    return store.overwrite(latest, name)
+
+
 def use_disk_state(spark) -> None:
     """Keep streaming state in RocksDB on local disk (with checkpointed changelogs), not in the heap.
 
@@ -65,9 +90,13 @@ def use_disk_state(spark) -> None:
 
 def start_keyed_sink(view: DataFrame, store: TableStore, name: str, keys: list[str], checkpoint: str,
                      available_now: bool = True):
-    """Run a stateful streaming view in update mode, upserting each micro-batch into ``name``."""
+    """Run a stateful streaming view in update mode, appending each micro-batch's changed rows.
+
+    Read the sink with ``current_rows`` (per key, the newest batch's row); ``compact_changes``
+    folds the change rows into one version when the table has grown long.
+    """
     use_disk_state(view.sparkSession)
-    writer = (view.writeStream.outputMode("update").foreachBatch(upsert_batch(store, name, keys))
+    writer = (view.writeStream.outputMode("update").foreachBatch(append_changes(store, name))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
