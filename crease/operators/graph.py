@@ -1,10 +1,11 @@
 """Connected components of an undirected graph given as an edge list of 64-bit node ids.
 
-Min-label propagation with pointer jumping: each round a node takes the smallest label among
-itself and its neighbours, then jumps to its label's label. Labels are always nodes of the same
-component, so jumping is safe and a long chain converges in a logarithmic number of rounds rather
-than its length. Each round is two shuffled joins and an aggregate; lineage is cut with reliable
-checkpoints in the shared checkpoint folder, so a lost executor never recomputes earlier rounds.
+Alternating stars: a *large star* links every greater neighbour of a node to the smallest node it
+knows, a *small star* links the node and its smaller neighbours to the smallest of them. Repeating
+the two turns each component into one star around its smallest node in O(log^2 n) rounds, however
+long its chains are and however they are numbered. A round never adds edges, so the work of each
+round is bounded by the input. Lineage is cut with reliable checkpoints in the shared checkpoint
+folder, so a lost executor never recomputes earlier rounds.
 """
 
 from __future__ import annotations
@@ -15,35 +16,36 @@ from pyspark.sql import functions as F
 from crease.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every greater neighbour of each node to the smallest of the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    smallest = both.groupBy("hi").agg(F.min("lo").alias("m")).select(F.col("hi").alias("lo"), F.least("m", "hi").alias("m"))
+    return links.join(smallest, "lo").select("hi", F.col("m").alias("lo")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of those neighbours."""
+    smallest = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = links.join(smallest, "hi").filter("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return smallest.select("hi", F.col("m").alias("lo")).unionByName(moved).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Return (node, component) where component is the smallest node id of the node's component.
 
-    Isolated nodes appear only when given as a self-edge (src = dst). Rounds continue until no
-    label changes; pointer jumping makes that logarithmic in the longest chain, so ``max_rounds``
-    is only a guard that raises instead of ever returning unconverged labels.
+    Edges with a NULL end are ignored. Isolated nodes appear only when given as a self-edge
+    (src = dst). Rounds continue until a round changes nothing; there is no cap on their number.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    und = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
-    both = und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label over each node's neighbours and itself.
-        neigh = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                 .groupBy("a").agg(F.min("label").alias("nl")).withColumnRenamed("a", "node"))
-        stepped = (labels.join(neigh, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Pointer jumping: take the label's own label.
-        jumped = (stepped.alias("s").join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-                  .select(F.col("s.node").alias("node"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    ensure_checkpoint_dir(edges.sparkSession)
+    given = (edges.select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo"))
+             .filter(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct().checkpoint())
+    links, before = given.filter("hi != lo"), None
+    while True:
+        state = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(hi, lo))"), F.sum(F.col("lo").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
+            break
+        before = state
+        links = _small_star(_large_star(links)).checkpoint()
+    nodes = given.select(F.col("hi").alias("node")).unionByName(given.select(F.col("lo").alias("node"))).distinct()
+    return (nodes.join(links.select(F.col("hi").alias("node"), "lo"), "node", "left")
+            .select("node", F.coalesce("lo", "node").alias("component")))
