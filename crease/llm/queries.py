@@ -3,10 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crease.llm import mixing
+from crease.llm.mixing import sized_documents
 from crease.llm.near_copies import near_copy_groups
+from crease.llm.near_vectors import near_vector_groups
+from crease.llm.nearest import nearest
+from crease.llm.sharding import assign_shards, rendezvous_shard
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word runs share at least 90% of their union."""
     return near_copy_groups(spark.read.parquet(f"{folder}/documents.parquet"), n=3, percent=90)
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of 1.5 times the corpus takes from each document, with sources weighing 5, 2, 1 in turn."""
+    sized = sized_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    mix, plan = mixing.mix_sources(sized, weights=(5, 2, 1))
+    taken = mix.groupBy("id").agg(F.sum("words").alias("taken"))
+    targets = spark.createDataFrame([(s if isinstance(s, str) else None, int(n), float(t)) for s, n, t in zip(plan["source"], plan["size"], plan["target"])],
+                                    "name string, source_size long, target double")
+    return (sized.join(taken, "id", "left").join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("name")))
+            .select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight equal shards by document id, each document's place in its shard, and its shard if there were nine."""
+    text = F.coalesce("text", F.lit(""))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
+    return assign_shards(docs, ["doc_id"], [1.0] * 8).withColumn("grown_shard", rendezvous_shard(["doc_id"], [1.0] * 9))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every vector whose id is divisible by 20."""
+    return nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id % 20 = 0", k=20)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that are linked by a cosine of 0.98 or more."""
+    return near_vector_groups(spark.read.parquet(f"{folder}/embeddings.parquet"), least=0.98)

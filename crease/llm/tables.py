@@ -21,6 +21,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def possibly_among(df: DataFrame, column: str, keys: DataFrame, bits: int = 1 << 24) -> DataFrame:
+    """The rows whose ``column`` may be among the single column of ``keys``: none that is there gets lost.
+
+    A bitmap of fixed size (at most ``bits`` / 64 rows) is broadcast, so wide rows are left out before a join moves
+    them. With many more keys than bits, all rows pass and the join alone decides.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(bits))
+    word, bit = F.shiftright("_place", 6).alias("_word"), F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    bitmap = keys.select(place(keys.columns[0]).alias("_place")).groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    return (df.withColumn("_place", place(column)).select("*", word).join(F.broadcast(bitmap), "_word")
+            .filter(F.col("_bits").bitwiseAND(bit) != 0).select(*df.columns))
+
+
 def with_running_total(df: DataFrame, group: str, order: Sequence[str], amount: Column | str, total: str,
                        rows: int | None = None) -> DataFrame:
     """Add ``total``: the sum of ``amount`` over the rows before this one in its group.
