@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm import mixing
+from crease.llm.html_text import article_text
 from crease.llm.mixing import sized_documents
 from crease.llm.near_copies import near_copy_groups
 from crease.llm.near_vectors import near_vector_groups
 from crease.llm.nearest import nearest
 from crease.llm.sharding import assign_shards, rendezvous_shard
+from crease.llm.warc import new_archive_folder, read_archive, write_archive
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +47,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label that are linked by a cosine of 0.98 or more."""
     return near_vector_groups(spark.read.parquet(f"{folder}/embeddings.parquet"), least=0.98)
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return pages.select("page_id", "url", article_text("html").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def warc_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as written to a WARC archive and read back from it."""
+    archive = new_archive_folder(spark)
+    manifest = write_archive(spark.read.parquet(f"{folder}/pages.parquet"), archive)
+    return read_archive(manifest, archive, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
