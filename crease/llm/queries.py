@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import mixing
+from crease.llm import bpe, mixing
 from crease.llm.html_text import article_text
 from crease.llm.mixing import sized_documents
 from crease.llm.near_copies import near_copy_groups
 from crease.llm.near_vectors import near_vector_groups
 from crease.llm.nearest import nearest
+from crease.llm.packing import pack, token_pieces
 from crease.llm.sharding import assign_shards, rendezvous_shard
+from crease.llm.tables import written
 from crease.llm.warc import new_archive_folder, read_archive, write_archive
 
 
+def vocabulary(folder: str | None = None) -> str:
+    """The 50,257-token byte-level BPE vocabulary in a folder of tokenizers, TOKENIZER_DIR by default."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word runs share at least 90% of their union."""
     return near_copy_groups(spark.read.parquet(f"{folder}/documents.parquet"), n=3, percent=90)
@@ -60,3 +69,16 @@ def warc_archive(spark: SparkSession, folder: str) -> DataFrame:
     archive = new_archive_folder(spark)
     manifest = write_archive(spark.read.parquet(f"{folder}/pages.parquet"), archive)
     return read_archive(manifest, archive, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, each ended by id 2, packed into as few sequences of at most 1,024 as the search finds."""
+    pieces = token_pieces(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary(), capacity=1024, end=2)
+    lengths = written(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), "packing")
+    return pack(lengths, 1024, ["doc_id", "piece", "start", "length"])
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it holds more than 512 tokens."""
+    counts = bpe.token_counts(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
