@@ -8,6 +8,7 @@ Slots and blocks meet by (source, block number), so even a source that holds mos
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 import numpy as np
@@ -143,3 +144,36 @@ def mix_sources(sized: DataFrame, weights, share: float = 1.5, most: float = 2.0
 def sized_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """(id, source, size in words) of each document, as a written table."""
     return written(docs.select(F.col(key).cast("long").alias("id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size")), "mix")
+
+
+def _cut_texts(batches):
+    """Cut each text into the stretches that the mix takes of it, joining those that follow one another in one pass."""
+    word = re.compile(WORD)
+    for pdf in batches:
+        rows, texts = [], []
+        for row, (text, size, stretches) in enumerate(zip(pdf["_text"], pdf["_size"], pdf["_stretches"])):
+            runs = []
+            for turn, start, words in sorted((s["pass"], s["start"], s["words"]) for s in stretches):
+                if runs and runs[-1][0] == turn and runs[-1][2] == start:
+                    runs[-1][2] = start + words
+                else:
+                    runs.append([turn, start, start + words])
+            spans = [m.span() for m in word.finditer(text)] if any(b - a < size for _, a, b in runs) else None
+            rows += [row] * len(runs)
+            texts += [text if b - a == size else text[spans[a][0]:spans[b - 1][1]] for _, a, b in runs]
+        yield pdf.iloc[rows].drop(columns=["_text", "_size", "_stretches"]).assign(_taken=texts)
+
+
+def mixed_documents(docs: DataFrame, weights, block_words: int = 1024, key: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
+    """The documents as the mix takes them, in the columns of ``docs``: repeated, cut at block bounds, or left out.
+
+    A character count in ``n_chars`` follows the cut text. Keys should be unique; rows without a key are left out.
+    """
+    mix, _ = mix_sources(sized_documents(docs.filter(F.col(key).isNotNull()), key, text, source), weights, block_words=block_words, **settings)
+    stretches = mix.groupBy("id").agg(F.collect_list(F.struct("pass", "start", "words")).alias("_stretches")).withColumnRenamed("id", "_id")
+    others = [c for c in docs.columns if c != text]
+    rows = docs.join(stretches, F.col(key) == F.col("_id")).select(*others, F.col(text).alias("_text"), word_count(text).alias("_size"), "_stretches")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others).schema)
+    taken = rows.mapInPandas(_cut_texts, f"{schema}, _taken string")
+    length = F.char_length("_taken").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None
+    return taken.select(*[F.col("_taken").alias(c) if c == text else length.alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])

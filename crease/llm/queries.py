@@ -14,6 +14,7 @@ from crease.llm.near_copies import near_copy_groups
 from crease.llm.near_vectors import near_vector_groups
 from crease.llm.nearest import nearest
 from crease.llm.packing import pack, token_pieces
+from crease.llm.resampling import resample
 from crease.llm.sharding import assign_shards, rendezvous_shard
 from crease.llm.tables import written
 from crease.llm.warc import new_archive_folder, read_archive, write_archive
@@ -82,3 +83,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it holds more than 512 tokens."""
     counts = bpe.token_counts(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary())
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance for a corpus like the documents labelled as good, and whether the draw keeps it."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return resample(docs, spark.read.parquet(f"{folder}/labels.parquet")).select("doc_id", "importance", "kept")
