@@ -138,7 +138,8 @@ def mix_sources(sized: DataFrame, weights, share: float = 1.5, most: float = 2.0
     start, end = F.greatest(F.col("before"), F.col("block") * block_words), F.least(last + 1, (F.col("block") + 1) * block_words)
     stretches = (placed.withColumn("block", F.explode(F.sequence(F.expr(f"before div {block_words}"), F.floor(last / block_words))))
                  .select("source_no", "block", "id", (start - F.col("before")).alias("start"), (end - start).alias("words")))
-    return slots.join(stretches, ["source_no", "block"]), plan
+    # Spark takes the slots for as few rows as the draws they come from, and would broadcast them.
+    return slots.hint("merge").join(stretches, ["source_no", "block"]), plan
 
 
 def sized_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
