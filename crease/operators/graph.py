@@ -4,8 +4,8 @@ Alternating stars: a *large star* links every greater neighbour of a node to the
 knows, a *small star* links the node and its smaller neighbours to the smallest of them. Repeating
 the two turns each component into one star around its smallest node in O(log^2 n) rounds, however
 long its chains are and however they are numbered. A round never adds edges, so the work of each
-round is bounded by the input. Lineage is cut with reliable checkpoints in the shared checkpoint
-folder, so a lost executor never recomputes earlier rounds.
+round is bounded by the input. Each round is written to the shared folder, so a lost executor never
+recomputes earlier rounds.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.session import ensure_checkpoint_dir
+from crease.session import written
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -36,16 +36,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Edges with a NULL end are ignored. Isolated nodes appear only when given as a self-edge
     (src = dst). Rounds continue until a round changes nothing; there is no cap on their number.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    given = (edges.select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo"))
-             .filter(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct().checkpoint())
+    given = written(edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull())
+                    .select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo")).distinct(), "components")
     links, before = given.filter("hi != lo"), None
     while True:
         state = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(hi, lo))"), F.sum(F.col("lo").cast("decimal(38,0)"))).first()
         if state == before or state[0] == 0:
             break
         before = state
-        links = _small_star(_large_star(links)).checkpoint()
+        links = written(_small_star(_large_star(links)), "components")
     nodes = given.select(F.col("hi").alias("node")).unionByName(given.select(F.col("lo").alias("node"))).distinct()
     return (nodes.join(links.select(F.col("hi").alias("node"), "lo"), "node", "left")
             .select("node", F.coalesce("lo", "node").alias("component")))
