@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.tables import slices, utf8, written
+from crease.llm.tables import slices, utf8
 from crease.llm.word_hashes import BY_SPACE_AND_PUNCTUATION, ngrams, words
+from crease.session import written
 
 SLICE_BYTES = 1 << 21
 

@@ -1,4 +1,4 @@
-"""Shared steps of the corpus jobs: written intermediate tables, running totals, Arrow text buffers."""
+"""Shared steps of the corpus jobs: prefilters, running totals, Arrow text buffers."""
 
 from __future__ import annotations
 
@@ -11,15 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.session import fresh_dir
-
-
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` as a table in the shared folder: computed once, and read again if an executor is lost."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def possibly_among(df: DataFrame, column: str, keys: DataFrame, bits: int = 1 << 24) -> DataFrame:
     """The rows whose ``column`` may be among the single column of ``keys``: none that is there gets lost.

@@ -22,8 +22,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.tables import written
-from crease.session import fresh_dir
+from crease.session import fresh_dir, written
 
 MANIFEST = "file string, shard int, records long, bytes long"
 _SAFE = "".join(chr(c) for c in range(33, 127))

@@ -14,7 +14,8 @@ from crease.llm import bpe, packing
 from crease.llm.near_copies import near_copy_groups
 from crease.llm.queries import vocabulary
 from crease.llm.resampling import highest, resample
-from crease.llm.tables import possibly_among, written
+from crease.llm.tables import possibly_among
+from crease.session import written
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, entry string, id long"
