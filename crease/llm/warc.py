@@ -70,8 +70,7 @@ def _writer(folder: str, file_bytes: int, date: str, level: int):
             return pa.RecordBatch.from_pydict({"file": [name], "shard": pa.array([shard], pa.int32()), "records": [records], "bytes": [size]})
 
         for batch in batches:
-            for i in range(len(batch)):
-                of, page, url, html, refers_to = (column[i].as_py() for column in batch.columns)
+            for of, page, url, html, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
                 if out and (of != shard or size >= file_bytes):
                     yield close()
                     out, number = None, number + 1 if of == shard else 0
