@@ -43,12 +43,20 @@ def unseen_rows(batch: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataF
     to the ``seen`` scan, so only target rows that may match are shuffled, and a capture run
     costs in proportion to the new data rather than to the whole captured history.
     """
-    marked = seen.select(*[F.col(k).alias(f"__seen_{i}") for i, k in enumerate(keys)]).withColumn(
-        "__seen", F.lit(True))
+    marked = (seen.select(*[F.col(k).alias(f"__seen_{i}") for i, k in enumerate(keys)]).distinct()
+              .withColumn("__seen", F.lit(True)))
     cond = null_safe_condition(batch, marked, keys, [f"__seen_{i}" for i in range(len(keys))])
     return batch.join(marked, cond, "left").filter(F.col("__seen").isNull()).select(*batch.columns)
 
 
+def not_landed_before(batch: DataFrame, seen: DataFrame, keys: Sequence[str], ts: str = "elt_update_ts") -> DataFrame:
+    """Rows of ``batch`` whose key (NULL-safe) ``seen`` lacks, or holds from the same load time."""
+    loads = (seen.groupBy(*keys).agg(F.min(ts).alias("__seen_ts"))
+             .select(*[F.col(k).alias(f"__seen_{i}") for i, k in enumerate(keys)], "__seen_ts"))
+    cond = null_safe_condition(batch, loads, keys, [f"__seen_{i}" for i in range(len(keys))])
+    return batch.join(loads, cond & ~batch[ts].eqNullSafe(loads["__seen_ts"]), "left_anti")
+
+
 def null_safe_semi_join(df: DataFrame, allowed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key (NULL-safe) is among ``allowed``'s keys."""
     renamed = allowed.select(*[F.col(k).alias(f"__ok_{i}") for i, k in enumerate(keys)])

@@ -17,11 +17,6 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> D
     return fact.join(dim, on, how)
 
 
-def join_last_period(totals: DataFrame, periods: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
-    """Attach, to each group's totals, the ``periods`` row of its highest period (``period`` in totals)."""
-    return totals.join(periods, [*keys, period], "left")
-
-
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "cnt") -> DataFrame:
     """Rows per key; NULL is a group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

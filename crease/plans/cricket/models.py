@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.operators.columns import canonicalize_values, project_rename, stamp_audit
@@ -14,7 +14,6 @@ from crease.operators.relational import (
     count_where,
     distinct_across,
     join_dimension,
-    join_last_period,
     rank_within,
 )
 from crease.plans.cricket.schemas import GAME, PERSON, TEAM, TS
@@ -131,14 +130,18 @@ def scorecard(contents: DataFrame, match_cdc: DataFrame) -> DataFrame:
     instead of every ball; a match with k capture rows still counts its innings k times.
     ``balls`` is the legal balls of the innings' last over (any batting team).
     """
-    innings = innings_totals(contents)
+    overs = per_over(contents).withColumn(
+        "balls", F.sum("legal_balls").over(Window.partitionBy("match_id", "inning", "over")))
+    innings = (overs.groupBy("match_id", "inning", "batting_team")
+               .agg(F.sum("runs").alias("runs"), F.sum("wickets").alias("wickets"), F.max("over").alias("last_over"),
+                    F.max_by("balls", "over").alias("balls")))
     matches = match_cdc.select(F.col("id").alias("match_id"), "season", "venue", "city",
                                F.col("date").alias("match_date"), "winner")
     keys = ["match_id", "season", "venue", "city", "match_date", "winner", "inning", "batting_team"]
     totals = (join_dimension(innings, matches, "match_id")
               .groupBy(*keys)
               .agg(F.sum("runs").cast("bigint").alias("runs"), F.sum("wickets").cast("bigint").alias("wicket_gone"),
-                   F.max("last_over").alias("over")))
-    balls = legal_balls_per_over(contents)
-    return (join_last_period(totals, balls, ["match_id", "inning"], "over")
-            .select(*keys, "runs", "wicket_gone", "over", F.coalesce("balls", F.lit(0)).cast("bigint").alias("balls")))
+                   F.max("last_over").alias("over"),
+                   F.max(F.when(F.col("inning").isNotNull(), F.col("balls"))).alias("balls")))
+    return totals.select(*keys, "runs", "wicket_gone", "over",
+                         F.coalesce("balls", F.lit(0)).cast("bigint").alias("balls"))

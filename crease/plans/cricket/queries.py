@@ -154,11 +154,15 @@ def match_change_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----- standings and scorecards --------------------------------------------------------------------
 def points_table_season(spark: SparkSession, folder: str) -> DataFrame:
-    return models.points_table_season(Landing(spark, folder).match_cdc)
+    store = _store(spark, "points_table_season")
+    store.rebuild(models.points_table_season(Landing(spark, folder).match_cdc), "points_table_season")
+    return store.read("points_table_season")
 
 
 def season_top_three(spark: SparkSession, folder: str) -> DataFrame:
-    return models.season_top_three(models.points_table_season(Landing(spark, folder).match_cdc))
+    store = _store(spark, "season_top_three")
+    store.rebuild(models.season_top_three(points_table_season(spark, folder)), "season_top_three")
+    return store.read("season_top_three")
 
 
 def points_table_canonical(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +171,9 @@ def points_table_canonical(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return Landing(spark, folder).scorecards
+    store = _store(spark, "scorecard")
+    store.rebuild(Landing(spark, folder).scorecards, "scorecard")
+    return store.read("scorecard")
 
 
 def legal_balls_per_over(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,6 +314,8 @@ def umpire_workload(spark: SparkSession, folder: str) -> DataFrame:
 def game_player(spark: SparkSession, folder: str) -> DataFrame:
     land = Landing(spark, folder)
     store = _store(spark, "game_player")
+    models.run_team(store, land.match_cdc, land.aliases)
+    land.teams = store.read("team")
     store.rebuild(land.roster, "game_player")
     return store.read("game_player")
 

@@ -109,19 +109,21 @@ def innings_progression(contents: DataFrame) -> DataFrame:
 
 
 def batting_by_name(contents: DataFrame) -> DataFrame:
-    """Per team and batter as written: runs, balls faced, fours, sixes and dismissals."""
-    bat = (contents.filter(F.col("batsman").isNotNull()).groupBy("batting_team", "batsman")
-           .agg(F.sum("batsman_runs").cast("bigint").alias("runs"),
-                count_where(F.col("wide_runs") == 0).alias("balls_faced"),
-                count_where(F.col("batsman_runs") == 4).alias("fours"),
-                count_where(F.col("batsman_runs") == 6).alias("sixes")))
-    outs = (contents.filter(F.col("player_dismissed").isNotNull())
-            .groupBy("batting_team", F.col("player_dismissed").alias("batsman"))
-            .agg(F.count(F.lit(1)).alias("outs")))
-    joined = bat.join(outs, bat["batting_team"].eqNullSafe(outs["batting_team"]) & (bat["batsman"] == outs["batsman"]),
-                      "left")
-    return joined.select(bat["batting_team"], bat["batsman"], "runs", "balls_faced", "fours", "sixes",
-                         F.coalesce(F.col("outs"), F.lit(0)).cast("bigint").alias("outs"))
+    """Per team and batter as written: runs, balls faced, fours, sixes and dismissals.
+
+    Each ball gives a row to its batter and one to whoever it dismissed, so the balls are read once.
+    """
+    faced = F.struct(F.col("batsman"), F.lit(True).alias("batted"), F.col("batsman_runs"), F.col("wide_runs"))
+    out = F.struct(F.col("player_dismissed").alias("batsman"), F.lit(False).alias("batted"),
+                   F.lit(None).cast("int").alias("batsman_runs"), F.lit(None).cast("int").alias("wide_runs"))
+    rows = contents.select("batting_team", F.inline(F.array(faced, out))).filter(F.col("batsman").isNotNull())
+    return (rows.groupBy("batting_team", "batsman")
+            .agg(F.sum("batsman_runs").cast("bigint").alias("runs"),
+                 count_where(F.col("wide_runs") == 0).alias("balls_faced"),
+                 count_where(F.col("batsman_runs") == 4).alias("fours"),
+                 count_where(F.col("batsman_runs") == 6).alias("sixes"),
+                 count_where(~F.col("batted")).alias("outs"), F.max("batted").alias("batted"))
+            .filter("batted").drop("batted"))
 
 
 NOT_BOWLER_WICKETS = ["", "run out", "retired hurt", "obstructing the field"]

@@ -6,8 +6,9 @@ complete version, so a half-written replacement is never seen and a failed write
 previous version in place. This is what makes replacing a table that the same query reads
 possible on plain Parquet: the new version is written beside the one being read.
 
-Appends add files to the current version (job commit moves them in at the end of the job).
-Old versions are kept; retention belongs to whoever owns the storage.
+An append is a folder of its own beside its version (``v000001-000001``, ...), with its own marker: a
+write stopped halfway adds nothing, and doing it again doubles nothing. Old versions and unfinished
+folders are kept; retention belongs to whoever owns the storage.
 """
 
 from __future__ import annotations
@@ -44,36 +45,35 @@ class TableStore:
                 if st.isDirectory() and st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit()]
         return sorted(nums, reverse=True)
 
-    def _newest_complete(self, name: str) -> int | None:
-        """The newest version with a ``_SUCCESS`` marker, checking from the newest down."""
-        for n in self._versions(name):
-            if self._fs.exists(self._Path(f"{self.table_dir(name)}/v{n:06d}/_SUCCESS")):
-                return n
-        return None
+    def _parts(self, name: str) -> list[str]:
+        """Folders that make up the table now: its newest complete version, then that version's complete appends."""
+        found = self._fs.globStatus(self._Path(f"{self.table_dir(name)}/v*/_SUCCESS")) or []
+        complete = sorted(st.getPath().getParent().getName() for st in found)
+        versions = [folder for folder in complete if folder[1:].isdigit()]
+        return [folder for folder in complete if folder.split("-")[0] == versions[-1]] if versions else []
 
     def _next_version(self, name: str) -> int:
         versions = self._versions(name)
         return (versions[0] if versions else 0) + 1
 
-    def current_path(self, name: str) -> str | None:
-        newest = self._newest_complete(name)
-        return f"{self.table_dir(name)}/v{newest:06d}" if newest is not None else None
+    def current_paths(self, name: str) -> list[str]:
+        return [f"{self.table_dir(name)}/{folder}" for folder in self._parts(name)]
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return bool(self._parts(name))
 
     # ----- reads --------------------------------------------------------------------------------
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The newest complete version; an empty frame of ``schema`` when the table is missing."""
-        path = self.current_path(name)
-        if path is None:
+        """The newest complete version with its appends; an empty frame of ``schema`` when the table is missing."""
+        paths = self.current_paths(name)
+        if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
     def row_count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
@@ -88,21 +88,32 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def append(self, df: DataFrame, name: str) -> str:
-        """Add rows to the current version, creating the table on first use.
+    def append(self, df: DataFrame, name: str, label: str = "") -> str:
+        """Add rows to the current version, all at once, creating the table on first use.
 
         Columns are matched to the table's by name, ignoring case, whatever their order; a
-        missing column is an error rather than a silent NULL.
+        missing column is an error rather than a silent NULL. Rows with a ``label`` (letters and
+        digits) that the version already holds are not added again.
         """
-        path = self.current_path(name)
-        if path is None:
-            return self.overwrite(df, name)
-        existing = self.spark.read.parquet(path).columns
+        parts = self._parts(name)
+        if not parts:
+            if not label:
+                return self.overwrite(df, name)
+            self.truncate(name, df.schema)
+            parts = self._parts(name)
+        if label:
+            done = [folder for folder in parts[1:] if folder.split("-")[2:] == [label]]
+            if done:
+                return f"{self.table_dir(name)}/{done[0]}"
+        existing = self.spark.read.parquet(f"{self.table_dir(name)}/{parts[0]}").columns
         by_lower = {c.lower(): c for c in df.columns}
         missing = [c for c in existing if c.lower() not in by_lower]
         if missing:
             raise ValueError(f"rows for {name!r} lack columns {missing}")
-        df.select(*[F.col(by_lower[c.lower()]).alias(c) for c in existing]).write.mode("append").parquet(path)
+        begun = self._fs.globStatus(self._Path(f"{self.table_dir(name)}/{parts[0]}-*")) or []
+        number = max([int(st.getPath().getName().split("-")[1]) for st in begun], default=0) + 1
+        path = f"{self.table_dir(name)}/{parts[0]}-{number:06d}" + (f"-{label}" if label else "")
+        df.select(*[F.col(by_lower[c.lower()]).alias(c) for c in existing]).write.mode("errorifexists").parquet(path)
         return path
 
     def truncate(self, name: str, schema: StructType) -> str:
@@ -139,8 +150,9 @@ class TableStore:
         missing = [c for c in columns if c.lower() not in by_lower]
         if missing:
             raise ValueError(f"stage {stage!r} lacks columns {missing}")
-        if list(staged.columns) == list(columns) and self._fs.getScheme() in ("file", "hdfs"):
-            source = self._Path(self.current_path(stage))
+        paths = self.current_paths(stage)
+        if list(staged.columns) == list(columns) and len(paths) == 1 and self._fs.getScheme() in ("file", "hdfs"):
+            source = self._Path(paths[0])
             target = self._Path(f"{self.table_dir(name)}/v{self._next_version(name):06d}")
             self._fs.mkdirs(target.getParent())
             if self._fs.rename(source, target):

@@ -6,31 +6,20 @@
 - Season standings: each match id counted from its first load only. Capture and points are
   applied per micro-batch and tagged with the batch id inside the published version, so a
   replayed micro-batch is recognised and never counted twice.
-- Late balls: per-match state (first landing, late rows, last landing) kept by
-  ``applyInPandasWithState``; a match's rows are folded into counts per load time.
-- Landing volume: UTC-day event-time windows with a watermark; a window's state is dropped once
-  the watermark passes its end, and its row in the sink is then final.
+- Late balls and landing volume: each micro-batch is reduced to rows per match and load time, which
+  a table keeps. Late balls are read from it; a day is written out once a load at or after its end
+  has landed.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from datetime import timedelta
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crease.functions.keys import surrogate_key
-from crease.operators.incremental import first_landed_by_key, latest_by_key, unseen_rows
+from crease.operators.incremental import first_landed_by_key, latest_by_key, max_or_default, unseen_rows
 from crease.sinks.store import TableStore
 
-# Functions here run in Python workers; they travel by value so executors need only PySpark.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TS = "elt_update_ts"
 DELIVERY_COLUMNS = [
     "match_id", "inning", "batting_team", "bowling_team", "over", "ball", "batsman", "non_striker", "bowler",
@@ -44,13 +33,6 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
-def upsert_batch(store: TableStore, name: str, keys: list[str]):
-    """A ``foreachBatch`` function replacing sink rows by key with the micro-batch's rows."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        store.merge_upsert(batch, name, keys)
-    return process
-
-
 def append_changes(store: TableStore, name: str):
     """A ``foreachBatch`` function appending the micro-batch's changed rows, tagged with its id.
 
@@ -146,66 +128,59 @@ def points_batch(store: TableStore, captured: str, points: str):
     return process
 
 
-# ----- late balls ----------------------------------------------------------------------------------
-LATE_AFTER = timedelta(hours=24)
-LATE_OUTPUT = "match_id long, late_rows long, first_landed timestamp, last_landed timestamp"
-LATE_STATE = "first_landed timestamp, late_rows long, last_landed timestamp"
+# ----- landings ------------------------------------------------------------------------------------
+DAY_MICROS = 24 * 3600 * 1_000_000
 
 
-def track_late(key: tuple, counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per match: keep first landing, late rows and last landing; emit when it has late rows.
+def count_landings(store: TableStore, name: str):
+    """A ``foreachBatch`` function appending the micro-batch's rows per match and load time."""
+    write = append_changes(store, name)
 
-    A match's rows of one micro-batch arrive in Arrow chunks and are folded into counts per load
-    time as they stream through, so memory is bounded by the number of loads, not of balls.
-    """
-    per_ts: dict = {}
-    for pdf in counts:
-        for ts, n in zip(pdf[TS], pdf["n"]):
-            per_ts[ts] = per_ts.get(ts, 0) + int(n)
-    if state.exists:
-        first, late, last = state.get
-        first, last = pd.Timestamp(first), pd.Timestamp(last)
-    else:
-        first, late, last = None, 0, None
-    if per_ts:
-        batch_first = min(per_ts)
-        first = batch_first if first is None else min(first, batch_first)
-        last = max(per_ts) if last is None else max(last, max(per_ts))
-        late += sum(n for ts, n in per_ts.items() if ts > first + LATE_AFTER)
-    state.update((first.to_pydatetime(), int(late), last.to_pydatetime()))
-    if late > 0:
-        yield pd.DataFrame({"match_id": [key[0]], "late_rows": [int(late)], "first_landed": [first],
-                            "last_landed": [last]})
-
-
-def late_deliveries(stream: DataFrame) -> DataFrame:
-    """Matches with balls landing more than a day after the match first landed (update mode)."""
-    counts = stream.select("match_id", TS).withColumn("n", F.lit(1))
-    return (counts.groupBy("match_id")
-            .applyInPandasWithState(track_late, LATE_OUTPUT, LATE_STATE, "update", GroupStateTimeout.NoTimeout))
-
-
-# ----- landing volume ------------------------------------------------------------------------------
-def load_volume_windows(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Rows and distinct matches landed per UTC day window (windows align to the epoch, in UTC)."""
-    windowed = (stream.withWatermark(TS, delay)
-                .groupBy(F.window(TS, "1 day"))
-                .agg(F.count(F.lit(1)).alias("rows"), F.collect_set("match_id").alias("match_ids")))
-    return windowed.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                           "rows", F.size("match_ids").cast("bigint").alias("matches"))
-
-
-def final_load_volume_windows(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Each UTC day window emitted once, when the watermark passes its end (append mode).
-
-    Two chained stateful aggregations: rows per (day, match), then per day the sum of rows and
-    the number of matches, so distinct matches are counted exactly without keeping a set per
-    window. The newest window is emitted only when a later load moves the watermark past it.
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("match_id", TS).agg(F.count(F.lit(1)).alias("rows")), batch_id)
+    return process
+
+
+def late_deliveries(landings: DataFrame) -> DataFrame:
+    """Matches with rows landed more than 24 hours (as instants, in any time zone) after their first."""
+    first = F.min(TS).over(Window.partitionBy("match_id"))
+    late = F.unix_micros(TS) - F.unix_micros("first_landed") > DAY_MICROS
+    return (landings.withColumn("first_landed", first).groupBy("match_id", "first_landed")
+            .agg(F.sum(F.when(late, F.col("rows")).otherwise(0)).alias("late_rows"), F.max(TS).alias("last_landed"))
+            .filter("late_rows > 0").select("match_id", "late_rows", "first_landed", "last_landed"))
+
+
+def landing_volume(landings: DataFrame) -> DataFrame:
+    """Rows and distinct matches landed per UTC day."""
+    per_match = landings.groupBy(F.window(TS, "1 day").alias("day"), "match_id").agg(F.sum("rows").alias("rows"))
+    return (per_match.groupBy("day").agg(F.sum("rows").alias("rows"), F.count("match_id").alias("matches"))
+            .select(F.col("day.start").alias("window_start"), F.col("day.end").alias("window_end"), "rows", "matches"))
+
+
+def _open_landings(store: TableStore, landings: str, closed: str) -> DataFrame:
+    """Landings since the end of the last closed day."""
+    rows = store.read(landings)
+    if not store.exists(closed):
+        return rows
+    return rows.filter(F.col(TS) >= max_or_default(store.read(closed), "window_end", "1900-01-01 00:00:00"))
+
+
+def close_days(store: TableStore, landings: str, closed: str):
+    """A ``foreachBatch`` function writing each UTC day to ``closed`` once a load at or after its end has landed.
+
+    A closed day never changes. Rows that land for it afterwards stay in ``landings``, where
+    ``landing_volume`` counts them.
     """
-    per_match = (stream.withWatermark(TS, delay)
-                 .groupBy(F.window(TS, "1 day").alias("day"), "match_id")
-                 .agg(F.count(F.lit(1)).alias("rows")))
-    per_day = (per_match.groupBy(F.window(F.window_time("day"), "1 day").alias("w"))
-               .agg(F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("matches")))
-    return per_day.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows",
-                          "matches")
+    count = count_landings(store, landings)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        count(batch, batch_id)
+        newest = max_or_default(store.read(landings), TS, "1900-01-01 00:00:00")
+        days = landing_volume(_open_landings(store, landings, closed))
+        store.append(days.filter(F.col("window_end") <= newest), closed)
+    return process
+
+
+def volume_windows(store: TableStore, landings: str, closed: str) -> DataFrame:
+    """The closed days and the one still open."""
+    return store.read(closed).unionByName(landing_volume(_open_landings(store, landings, closed)))

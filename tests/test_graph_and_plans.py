@@ -56,3 +56,9 @@ def test_scans_prune_columns(spark, data_dir):
     plan = _plan(queries.toss_outcome(spark, f"{data_dir}/sf0.001"))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all("umpire1" not in s and "venue" not in s for s in schemas)
+
+
+def test_ball_reports_read_and_reduce_the_balls_once(spark, data_dir):
+    land = queries.Landing(spark, f"{data_dir}/sf0.001")
+    for df in [land.scorecards, queries.batting_by_name(spark, f"{data_dir}/sf0.001")]:
+        assert _plan(df).count("deliveries.parquet") == 1

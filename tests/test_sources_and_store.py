@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import sqlite3
 import tempfile
 
@@ -96,3 +97,42 @@ def test_append_matches_columns_by_name(spark):
     assert sorted(map(tuple, store.read("t").collect())) == [(1, "a"), (2, "b")]
     with pytest.raises(ValueError):
         store.append(spark.createDataFrame([(3,)], "k bigint"), "t")
+
+
+def json_file(document) -> str:
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/a.json"
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(document, fh)
+    return path
+
+
+def test_json_column_left_out_is_null(spark):
+    df = scan_json(spark, [json_file({"id": [1, 2, 3], "runs": [4, None, 6]})], SCHEMA)
+    assert sorted(map(tuple, df.collect())) == [(1, None, 4), (2, None, None), (3, None, 6)]
+
+
+def test_json_columns_of_unequal_length_fail(spark):
+    with pytest.raises(Exception, match="column name is shorter"):
+        scan_json(spark, [json_file({"id": [1, 2], "name": ["a"], "runs": [1, 2]})], SCHEMA).collect()
+
+
+def stop_last_append(store: TableStore, name: str) -> None:
+    """Leave the newest append as a write that stopped between two files: one file moved, no marker."""
+    folder = store.current_paths(name)[-1]
+    assert "-" in folder.rsplit("/", 1)[1]
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert len(files) > 1
+    os.remove(f"{folder}/{files[0]}")
+    os.remove(f"{folder}/_SUCCESS")
+
+
+def test_append_stopped_halfway_is_not_seen_and_can_be_done_again(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.append(spark.createDataFrame([(1, "a")], "k bigint, v string"), "t")
+    more = spark.createDataFrame([(2, "b"), (2, "c")], "k bigint, v string").coalesce(2)
+    store.append(more, "t", "batch1")
+    stop_last_append(store, "t")
+    assert store.read("t").count() == 1
+    store.append(more, "t", "batch1")
+    store.append(more, "t", "batch1")
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, "a"), (2, "b"), (2, "c")]
