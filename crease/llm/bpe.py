@@ -23,7 +23,7 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 _CUT, _UNCLEAR = regex.compile(r" (?=\S)"), re.compile(r" (?:\s|\Z)")
 _NONE = np.int64(1 << 40)
 #: Characters handled at once, and distinct pieces remembered between texts.
-TEXTS_AT_ONCE, REMEMBERED = 1 << 20, 400_000
+TEXTS_AT_ONCE, REMEMBERED = 1 << 19, 400_000
 
 
 def _byte_characters() -> dict[str, int]:

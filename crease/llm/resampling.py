@@ -19,7 +19,7 @@ from crease.llm.tables import slices, utf8
 from crease.llm.word_hashes import BY_SPACE_AND_PUNCTUATION, ngrams, words
 from crease.session import written
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 def _grams(column: pa.Array, buckets: int, n: int):
