@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from crease.llm.bpe import byte_pairs
 
-#: Pieces packed together.
-GROUP = 4096
+#: Pieces packed together, and tasks that the groups are dealt to at most.
+GROUP, MOST_TASKS = 4096, 20_000
 
 
 def cut(total: int, capacity: int) -> list[tuple[int, int]]:
@@ -75,47 +75,63 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def exchangeable(pieces: list[int], lengths: list[int]) -> int:
+    """The total lengths of one or two of the pieces, as the set bits of a number."""
+    one = two = 0
+    for i in pieces:
+        two |= one << lengths[i]
+        one |= 1 << lengths[i]
+    return one | two
+
+
+def of_total(pieces: list[int], lengths: list[int], total: int) -> tuple[int, ...]:
+    """One or two of the pieces that are ``total`` long together; none for 0."""
+    met: dict[int, int] = {}
+    for i in pieces if total else ():
+        if lengths[i] == total:
+            return (i,)
+        if total - lengths[i] in met:
+            return met[total - lengths[i]], i
+        met[lengths[i]] = i
+    return ()
+
+
 def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Empty bins by moves and exchanges that make the sum of squared fills larger, as far as they go."""
     lengths = [int(x) for x in lengths]
     fill = [sum(lengths[i] for i in b) for b in bins]
     fewest, count = ceil(sum(fill) / capacity), len(bins)
     stuck: set[int] = set()
-    under = {b for b in range(len(bins)) if fill[b] < capacity}
+    under = {b: exchangeable(bins[b], lengths) for b in range(len(bins)) if fill[b] < capacity}
     while count > fewest:
         # The emptiest bin whose pieces haven't been tried since the last change.
-        source = min(under - stuck, key=lambda b: (fill[b], b), default=None)
+        source = min((b for b in under if b not in stuck), key=lambda b: (fill[b], b), default=None)
         if source is None:
             break
         for item in sorted(bins[source], key=lambda i: -lengths[i]):
-            size, best = lengths[item], None
-            for b in sorted(under):
+            size, gain, target = lengths[item], 0, -1
+            for b, totals in under.items():
                 room = capacity - fill[b]
-                if b == source or fill[b] < fill[source]:
+                if room < gain or b == source or fill[b] < fill[source]:
                     continue
                 if size <= room:  # a move
-                    best = max(best or (0,), (size, b, ()))
-                    continue
-                own = bins[b]
-                for k, one in enumerate(own):
-                    gain = size - lengths[one]
-                    if 0 < gain <= room:  # one for one
-                        best = max(best or (0,), (gain, b, (one,)))
-                    if 0 < gain:
-                        for two in own[k + 1:]:  # two for one
-                            if 0 < gain - lengths[two] <= room:
-                                best = max(best or (0,), (gain - lengths[two], b, (one, two)))
-            if best:
-                gain, b, back = best
+                    more = size
+                else:  # for the shortest one or two pieces that make enough room
+                    found = totals >> (size - room) & ((1 << room) - 1)
+                    more = room + 1 - (found & -found).bit_length() if found else 0
+                if more and (more, b) > (gain, target):
+                    gain, target = more, b
+            if gain:
+                back = of_total(bins[target], lengths, size - gain)
                 bins[source] = [i for i in bins[source] if i != item] + list(back)
-                bins[b] = [i for i in bins[b] if i not in back] + [item]
-                fill[source] -= gain
-                fill[b] += gain
-                if fill[b] == capacity:
-                    under.remove(b)
-                if not fill[source]:
-                    under.remove(source)
-                    count -= 1
+                bins[target] = [i for i in bins[target] if i not in back] + [item]
+                for b, change in ((source, -gain), (target, gain)):
+                    fill[b] += change
+                    if 0 < fill[b] < capacity:
+                        under[b] = exchangeable(bins[b], lengths)
+                    else:
+                        del under[b]
+                count -= not fill[source]
                 stuck.clear()
                 break
         else:
@@ -143,6 +159,7 @@ def pack(pieces: DataFrame, capacity: int, keys: list[str], length: str = "lengt
             offset[items] = np.cumsum(lengths[items]) - lengths[items]
         return group.assign(sequence_id=group["_group"].to_numpy() * 2**32 + number, offset=offset).drop(columns="_group")
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)))
+    # The number is given, as small rows would otherwise be joined to few tasks, and packing takes long for their size.
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups))).repartition(min(groups, MOST_TASKS), "_group")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return dealt.groupBy("_group").applyInPandas(assign, schema + ", sequence_id long, offset long")
