@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.plans.cricket import capture, checks, estimates, models, roster, stats
+from crease.plans.cricket import capture, checks, current, estimates, models, roster, stats
 from crease.session import fresh_dir
 from crease.sinks.store import TableStore
 
@@ -55,6 +55,10 @@ class Landing:
     def contents(self) -> DataFrame:
         return capture.delivery_contents(self.deliveries)
 
+    @cached_property
+    def current_balls(self) -> DataFrame:
+        return current.current_deliveries(capture.deliveries_captured(self.deliveries))
+
     @cached_property
     def scorecards(self) -> DataFrame:
         return models.scorecard(self.contents, self.match_cdc)
@@ -345,6 +349,37 @@ def name_link_components(spark: SparkSession, folder: str) -> DataFrame:
     return roster.name_link_components(land.mentions, land.exact, land.phonetic)
 
 
+# ----- tables that follow edits --------------------------------------------------------------------
+def current_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, "current_deliveries")
+    capture.run_deliveries_cdc(store, Landing(spark, folder).deliveries)
+    current.run_current_deliveries(store, store.read("deliveries_cdc"))
+    return store.read("current_deliveries")
+
+
+def person_history(spark: SparkSession, folder: str) -> DataFrame:
+    return current.person_history(Landing(spark, folder).players_info)
+
+
+def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landing(spark, folder)
+    return current.load_ledger(land.deliveries, land.match_info, land.players_info)
+
+
+def player_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    return current.player_statistics(Landing(spark, folder).players_info)
+
+
+def league_table(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landing(spark, folder)
+    return current.league_table(land.match_cdc, land.current_balls)
+
+
+def player_season_figures(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landing(spark, folder)
+    return current.player_season_figures(land.current_balls, land.match_cdc, land.resolved)
+
+
 # ----- flows ---------------------------------------------------------------------------------------
 def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Capture tables then the seven models, from the landing folder's published raw tables."""
@@ -397,4 +432,4 @@ def approx_frequent_batters(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "TableStore", "Landing", "annotations", "cached_property", "capture", "checks",
-    "estimates", "models", "roster", "stats", "fresh_dir"}]
+    "current", "estimates", "models", "roster", "stats", "fresh_dir"}]

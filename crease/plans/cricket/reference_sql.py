@@ -416,3 +416,53 @@ def table_counts(overrides: dict[str, str] | None = None, extra: list[tuple[str,
 REFERENCE_SQL["game_player_appended"] = (
     f"SELECT * FROM ({REFERENCE_SQL['game_player']}) UNION ALL SELECT * FROM ({REFERENCE_SQL['game_player']})")
 REFERENCE_SQL["build_all_models"] = table_counts()
+
+
+# Results over current balls: the last landed version of each position.
+CURRENT = f"""current_balls AS (
+    SELECT * EXCLUDE (nth) FROM (
+      SELECT *, row_number() OVER (PARTITION BY match_id, inning, is_super_over, over, ball ORDER BY elt_update_ts DESC, row_hash_id) AS nth
+      FROM ({REFERENCE_SQL['deliveries_cdc']})) WHERE nth = 1)"""
+
+REFERENCE_SQL["current_deliveries"] = f"WITH {CURRENT} SELECT * FROM current_balls"
+
+REFERENCE_SQL["person_history"] = f"""
+    WITH per_load AS (
+      SELECT {PROFILE_COLS}, elt_update_ts AS ts, md5(CAST(({PROFILE_COLS}) AS VARCHAR)) AS content FROM players_info WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id, elt_update_ts ORDER BY row_index DESC, {md5_key(PROFILE_COLS)}) = 1),
+    starts AS (SELECT * FROM per_load QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY id ORDER BY ts))
+    SELECT {PROFILE_COLS}, ts, (SELECT min(later.ts) FROM starts later WHERE later.id = starts.id AND later.ts > starts.ts) FROM starts"""
+
+
+def ledger(table: str, columns: str) -> str:
+    """Ledger rows of a table whose ids are captured from their first load."""
+    return f"""
+    SELECT '{table}', ts, count(*), count(*) FILTER (WHERE ts = first), count(*) FILTER (WHERE ts > first AND NOT known),
+           count(*) FILTER (WHERE ts > first AND known) FROM (
+      SELECT elt_update_ts AS ts, first, bool_or(elt_update_ts = first) OVER (PARTITION BY {columns}) AS known
+      FROM (SELECT *, min(elt_update_ts) OVER (PARTITION BY id) AS first FROM {table})) GROUP BY ts"""
+
+
+REFERENCE_SQL["load_ledger"] = f"""
+    SELECT 'deliveries', elt_update_ts, count(*), any_value(coalesce(n, 0)), 0, count(*) - any_value(coalesce(n, 0)) FROM deliveries
+    LEFT JOIN (SELECT elt_update_ts, count(*) AS n FROM ({REFERENCE_SQL['deliveries_cdc']}) GROUP BY 1) USING (elt_update_ts) GROUP BY elt_update_ts
+    UNION ALL {ledger('match_info', MATCH_COLS)} UNION ALL {ledger('players_info', PROFILE_COLS)}"""
+
+REFERENCE_SQL["league_table"] = with_ctes(["match_info_cdc"], f"""
+    , {CURRENT}, sides AS (
+      SELECT id, season, result, upper(trim(winner)) AS winner, unnest([upper(trim(team1)), upper(trim(team2))]) AS team FROM (
+        SELECT DISTINCT id, season, team1, team2, result, winner FROM match_info_cdc
+        WHERE id IS NOT NULL AND upper(trim(team1)) <> upper(trim(team2)))),
+    innings AS (
+      SELECT match_id, upper(trim(batting_team)) AS batting, sum(total_runs) AS runs,
+             greatest(count(*) FILTER (WHERE wide_runs = 0 AND noball_runs = 0),
+                      CASE WHEN count(*) FILTER (WHERE dismissal_kind NOT IN ('', 'retired hurt')) >= 10 THEN 120 ELSE 0 END) AS legal
+      FROM current_balls WHERE is_super_over = 0 GROUP BY match_id, inning, batting),
+    rates AS (
+      SELECT season, team, 6.0 * sum(runs) FILTER (WHERE batting = team) / nullif(sum(legal) FILTER (WHERE batting = team), 0)
+             - 6.0 * sum(runs) FILTER (WHERE batting <> team) / nullif(sum(legal) FILTER (WHERE batting <> team), 0) AS rate
+      FROM sides JOIN innings ON match_id = id WHERE result <> 'no result' GROUP BY season, team)
+    SELECT *, row_number() OVER (PARTITION BY season ORDER BY points DESC, rate DESC NULLS LAST, team) FROM (
+      SELECT season, team, count(*), count(*) FILTER (WHERE winner = team), count(*) FILTER (WHERE winner IS NULL),
+             2 * count(*) FILTER (WHERE winner = team) + count(*) FILTER (WHERE winner IS NULL) AS points, any_value(rate) AS rate
+      FROM sides LEFT JOIN rates USING (season, team) GROUP BY season, team)""")
