@@ -21,6 +21,23 @@ from crease.session import written
 
 #: Vectors of one list compared at once.
 BLOCK = 1024
+#: Vectors drawn for each pivot wanted, as those close to another pivot are skipped.
+SPARE = 2
+
+
+def _apart(units: np.ndarray, count: int, limit: float) -> np.ndarray:
+    """The first ``count`` unit vectors whose cosine with each one taken before is below ``limit``."""
+    taken = units[:0]
+    for a in range(0, len(units), 256):
+        some = units[a:a + 256]
+        some = some[(some @ taken.T < limit).all(axis=1)]
+        close, keep = some @ some.T >= limit, np.zeros(len(some), bool)
+        for i in range(len(some)):
+            keep[i] = not (close[i] & keep).any()
+        taken = np.vstack([taken, some[keep]])[:count]
+        if len(taken) == count:
+            break
+    return taken
 
 
 def _describe(pivots: dict[int, np.ndarray], depth: int):
@@ -75,16 +92,18 @@ def near_vector_groups(vectors: DataFrame, least: float, key: str = "vec_id", ve
     non-finite components, and rows without a label or key, link with nothing. Equal vectors are compared as one, and
     keys should be unique.
 
-    About sqrt(rows) pivots, at most ``most_pivots``, are a fixed sample of the vectors; every vector is indexed by its
-    ``depth`` nearest pivots. Pairs that share fewer than ``shared`` of them are not found.
+    About sqrt(rows) pivots, at most ``most_pivots``, come from a fixed sample of the vectors; every vector is indexed by
+    its ``depth`` nearest pivots. Pairs that share fewer than ``shared`` of them are not found. Pivots lie apart, so that
+    the members of a dense group have the same ones nearest, however large the group is.
     """
     usable = packed_vectors(vectors, key, vector, label=F.col(label)).filter("label IS NOT NULL")
     copies = written(usable.groupBy("label", "length", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "near-vectors")
     count = min(most_pivots, max(32, isqrt(copies.count())))
-    sample = copies.select("length", "vector").orderBy(F.xxhash64("vector"), "vector").limit(count).toPandas()
+    sample = copies.select("length", "vector").orderBy(F.xxhash64("vector"), "vector").limit(SPARE * count).toPandas()
     pivots = {length: matrix(sample["vector"][sample["length"] == length]) for length in copies.select("length").distinct().toPandas()["length"]
               if (sample["length"] == length).any()}
-    pivots = {length: p / np.linalg.norm(p, axis=1)[:, None] for length, p in pivots.items()}
+    limit = max(0.5, 1 - 5 * (1 - least))
+    pivots = {length: _apart(p / np.linalg.norm(p, axis=1)[:, None], count, limit) for length, p in pivots.items()}
 
     described = written(copies.filter(F.col("length").isin(list(pivots))).mapInPandas(
         _describe(pivots, depth), copies.schema.simpleString()[7:-1].replace(":", " ") + ", pivots array<int>"), "near-vectors")

@@ -109,6 +109,17 @@ def test_near_vectors_against_brute_force(vectors):
     assert near_vector_groups(df.limit(0), least=0.98).count() == 0
 
 
+def test_near_vectors_of_a_large_dense_group(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(5000, 64))
+    x[:4000] = x[0] + 0.12 * rng.normal(size=(4000, 64))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    linked = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    links = np.array([r.n_links for r in near_vector_groups(df, least=0.98).orderBy("vec_id").collect()])
+    assert linked.sum() > 4_000_000 and (links <= linked).all() and links.sum() >= 0.99 * linked.sum()
+
+
 # A page made up for the test, with what surrounds articles on real ones.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><div class="top-menu"><a href=/>Home</a></div>
 <div id="cookie-notice"><p>We use cookies, as everyone does, and here is a long notice about them.</p></div>
