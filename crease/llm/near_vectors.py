@@ -8,8 +8,6 @@ returns counts and a spanning forest of its links, not the links themselves.
 
 from __future__ import annotations
 
-from math import isqrt
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,7 +19,7 @@ from crease.session import written
 
 #: Vectors of one list compared at once.
 BLOCK = 1024
-#: Vectors drawn for each pivot wanted, as those close to another pivot are skipped.
+#: Vectors drawn for each pivot wanted, as those close to another pivot are skipped. All vectors of a rare length are drawn.
 SPARE = 2
 
 
@@ -92,20 +90,23 @@ def near_vector_groups(vectors: DataFrame, least: float, key: str = "vec_id", ve
     non-finite components, and rows without a label or key, link with nothing. Equal vectors are compared as one, and
     keys should be unique.
 
-    About sqrt(rows) pivots, at most ``most_pivots``, come from a fixed sample of the vectors; every vector is indexed by
-    its ``depth`` nearest pivots. Pairs that share fewer than ``shared`` of them are not found. Pivots lie apart, so that
-    the members of a dense group have the same ones nearest, however large the group is.
+    Vectors of each length have pivots of their own: about sqrt(rows), at most ``most_pivots``, from a fixed sample. Every
+    vector is indexed by its ``depth`` nearest pivots. Pairs that share fewer than ``shared`` of them are not found. Pivots
+    lie apart, so that the members of a dense group have the same ones nearest, however large the group is.
     """
     usable = packed_vectors(vectors, key, vector, label=F.col(label)).filter("label IS NOT NULL")
     copies = written(usable.groupBy("label", "length", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "near-vectors")
-    count = min(most_pivots, max(32, isqrt(copies.count())))
-    sample = copies.select("length", "vector").orderBy(F.xxhash64("vector"), "vector").limit(SPARE * count).toPandas()
-    pivots = {length: matrix(sample["vector"][sample["length"] == length]) for length in copies.select("length").distinct().toPandas()["length"]
-              if (sample["length"] == length).any()}
-    limit = max(0.5, 1 - 5 * (1 - least))
-    pivots = {length: _apart(p / np.linalg.norm(p, axis=1)[:, None], count, limit) for length, p in pivots.items()}
-
-    described = written(copies.filter(F.col("length").isin(list(pivots))).mapInPandas(
+    sizes = copies.groupBy("length").agg(F.count("*").alias("size")).withColumn(
+        "wanted", F.least(F.lit(most_pivots), F.greatest(F.lit(32), F.floor(F.sqrt("size")))))
+    draw = F.pmod(F.xxhash64("label", "vector"), F.lit(1 << 30)) / (1 << 30)
+    sample = (copies.join(F.broadcast(sizes), "length").withColumn("draw", draw).filter(F.col("draw") < SPARE * F.col("wanted") / F.col("size"))
+              .select("length", "vector", "draw", "wanted").toPandas().sort_values(["draw", "vector"]))
+    limit, pivots = max(0.5, 1 - 5 * (1 - least)), {}
+    for length, part in sample.groupby("length"):
+        drawn = matrix(part["vector"])
+        pivots[length] = _apart(drawn / np.linalg.norm(drawn, axis=1)[:, None], part["wanted"].iloc[0], limit)
+
+    described = written(copies.mapInPandas(
         _describe(pivots, depth), copies.schema.simpleString()[7:-1].replace(":", " ") + ", pivots array<int>"), "near-vectors")
     entries = described.withColumn("pivot", F.explode("pivots"))
     sizes = entries.groupBy("label", "length", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).withColumnsRenamed({"label": "_l", "length": "_n", "pivot": "_p"})

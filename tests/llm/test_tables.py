@@ -120,6 +120,16 @@ def test_near_vectors_of_a_large_dense_group(spark):
     assert linked.sum() > 4_000_000 and (links <= linked).all() and links.sum() >= 0.99 * linked.sum()
 
 
+def test_near_vectors_of_rare_lengths(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=8).tolist(), 1) for i in range(1500)]
+    for length in range(9, 39):
+        x = rng.normal(size=length)
+        rows += [(len(rows) + k, (x * (1 + 0.01 * k * (np.arange(length) == 0))).tolist(), 1) for k in range(2)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert [r.n_links for r in near_vector_groups(df, least=0.98).filter("vec_id >= 1500").collect()] == [1] * 60
+
+
 # A page made up for the test, with what surrounds articles on real ones.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><div class="top-menu"><a href=/>Home</a></div>
 <div id="cookie-notice"><p>We use cookies, as everyone does, and here is a long notice about them.</p></div>
