@@ -3,6 +3,9 @@
 A page becomes a tree of block elements. Each paragraph passes points for its length and its commas to its parent and,
 halved, to its grandparent. A container's points are discounted by the share of its text that lies in links. The best
 container is taken as the article, together with siblings that score well or read like running text.
+
+Forms, and elements whose names speak of surroundings, are left out. But some of them wrap the article itself: those
+that hold an article or most of the page's text are scored like all others.
 """
 
 from __future__ import annotations
@@ -22,10 +25,10 @@ _SPACE = re.compile(r"\s+")
 #: Elements whose content is data or code: it ends only at the element's own end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp", "noembed", "noframes"}
 #: Elements that never hold the article's text.
-DROPPED = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object", "head", "math", "video", "audio"}
+DROPPED = {"nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "svg", "canvas", "object", "head", "math", "video", "audio"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr", "param"}
 BLOCKS = {"p", "div", "section", "article", "main", "body", "html", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead",
-          "tbody", "tfoot", "tr", "td", "th", "caption", "blockquote", "pre", "figure", "figcaption", "address", "center", "details", "summary", "fieldset", "hgroup"} | DROPPED
+          "tbody", "tfoot", "tr", "td", "th", "caption", "blockquote", "pre", "figure", "figcaption", "address", "center", "details", "summary", "fieldset", "hgroup", "form"} | DROPPED
 #: A start tag of these ends an open element of the listed kinds (up to the nearest listed boundary).
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -33,16 +36,22 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
 ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|nav(?:bar|igation)?|menu|breadcrumbs?|"
                    r"sidebar|side|footer|header|masthead|comments?|disqus|respond|replies|reply|share|sharing|social|related|recommended|newsletter|"
                    r"subscribe|signup|popup|modal|overlay|cookies?|consent|notices?|alert|toolbar|pagination|pager|widget|contentinfo|complementary|search)(?:$|[\s_-])", re.I)
+#: Those of them that mark texts of their own, which may be longer than the article and hold article elements too.
+OTHER = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies|reply|related|recommended|newsletter|cookies?|consent)(?:$|[\s_-])", re.I)
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|main)(?:$|[\s_-])", re.I)
 
 
 class Node:
-    """A block element: its parts are runs of text, links as (text,) and child nodes, in page order."""
+    """A block element: its parts are runs of text, links as (text,) and child nodes, in page order.
+
+    ``doubtful`` is the nearest element, from this one upwards, that is left out unless it wraps the article.
+    """
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "score", "marked")
+    __slots__ = ("tag", "parent", "parts", "dropped", "score", "marked", "names", "doubtful")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, marked: bool = False):
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, marked: bool = False, names: str = "", doubtful: bool = False):
         self.tag, self.parent, self.parts, self.dropped, self.score, self.marked = tag, parent, [], dropped, 0.0, marked
+        self.names, self.doubtful = names, self if doubtful else parent and parent.doubtful
 
 
 def parse(page: str) -> Node:
@@ -85,7 +94,8 @@ def parse(page: str) -> Node:
                 up = up.parent
             names = " ".join(v for k, *values in _ATTRIBUTE.findall(tag[3]) if k.lower() in ("class", "id", "role") for v in values) if tag[3] else ""
             hidden = bool(names) and name not in ("html", "body", "article", "main") and bool(ASIDE.search(names)) and not ARTICLE.search(names)
-            child = Node(name, node, node.dropped or hidden or (name in DROPPED and not (name == "header" and _in_article(node))), bool(names and ARTICLE.search(names)))
+            child = Node(name, node, node.dropped or (name in DROPPED and not (name == "header" and _in_article(node))), bool(names and ARTICLE.search(names)),
+                         names, hidden or name == "form")
             node.parts.append(child)
             node = child
     return root
@@ -124,31 +134,66 @@ def _blocks(node: Node) -> list[tuple[Node, str, int]]:
     return found
 
 
+def _wrappers(blocks: list[tuple[Node, str, int]]) -> tuple[set[Node | None], set[Node | None]]:
+    """The doubtful elements that may wrap the article, and those of them that hold most of the text. None stands for the page."""
+    own: dict[Node | None, int] = {None: 0}
+    holds, seen = set(), set()
+    for node, text, links in blocks:
+        up = node.doubtful
+        own[up] = own.get(up, 0) + len(text) - links
+        while node and node not in seen:
+            seen.add(node)
+            if node.tag in ("article", "main") and node.doubtful:
+                holds.add(node.doubtful)
+            node = node.parent
+    order, known = [], {None}
+    for up in list(own):
+        path = []
+        while up not in known:
+            known.add(up)
+            path.append(up)
+            up = up.parent.doubtful
+        order += path[::-1]
+    # Each element now comes after those around it.
+    total = {up: own.get(up, 0) for up in order}
+    for up in reversed(order):
+        around = up.parent.doubtful
+        if around:
+            total[around] += total[up]
+            if up in holds:
+                holds.add(around)
+    beside, open_, most = {None: 0}, {None}, {None}
+    for up in order:
+        around = up.parent.doubtful
+        beside[up] = beside[around] + own.get(around, 0)
+        if around not in open_:
+            continue
+        if OTHER.search(up.names):
+            large = beside[up] < (25 if up in holds else 1)
+        else:
+            large = total[up] > beside[up] * (1 if up.tag == "form" else 4)
+        if large and around in most:
+            most.add(up)
+        if large or up in holds and not OTHER.search(up.names):
+            open_.add(up)
+    return open_, most
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one a line; empty if the page has no text. Nothing within the article is left out but asides."""
     if not page:
         return ""
     blocks = _blocks(parse(page))
-    length: dict[Node, int] = {}
-    linked: dict[Node, int] = {}
-    scored: dict[Node, float] = {}
-    for node, text, links in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= 25 else 0.2
-        up, share = (node.parent or node) if node.tag not in ("div", "section", "article", "main", "body", "td") else node, 1.0
-        for _ in range(2):
-            if up:
-                scored[up] = scored.get(up, 0.0) + points * share
-                up, share = up.parent, share / 2
-        up = node
-        while up:
-            length[up], linked[up] = length.get(up, 0) + len(text), linked.get(up, 0) + links
-            up = up.parent
-    if not scored:
+    wrappers, kept = _wrappers(blocks)
+    blocks = [b for b in blocks if b[0].doubtful in wrappers]
+    best = _best(blocks)[0]
+    while best:
+        kept.add(best.doubtful)
+        best = best.parent
+    blocks = [b for b in blocks if b[0].doubtful in kept]
+    best, length, linked = _best(blocks)
+    if not best:
         return ""
-    for node in scored:
-        bonus = 1.5 if node.tag in ("article", "main") or node.marked else 1.0
-        node.score = scored[node] * bonus * (1 - min(1.0, linked.get(node, 0) / max(length.get(node, 1), 1)))
-    best = max(scored, key=lambda n: n.score)
     up = best
     while up.parent and up.tag not in ("article", "main"):
         up = up.parent
@@ -174,6 +219,28 @@ def main_text(page: str | None) -> str:
     return "\n".join(text for node, text, _ in blocks if within(node))
 
 
+def _best(blocks: list[tuple[Node, str, int]]) -> tuple[Node | None, dict[Node, int], dict[Node, int]]:
+    """The container with most points, and the characters of all text and of links in each element."""
+    length: dict[Node, int] = {}
+    linked: dict[Node, int] = {}
+    scored: dict[Node, float] = {}
+    for node, text, links in blocks:
+        points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= 25 else 0.2
+        up, share = (node.parent or node) if node.tag not in ("div", "section", "article", "main", "body", "td", "form") else node, 1.0
+        for _ in range(2):
+            if up:
+                scored[up] = scored.get(up, 0.0) + points * share
+                up, share = up.parent, share / 2
+        up = node
+        while up:
+            length[up], linked[up] = length.get(up, 0) + len(text), linked.get(up, 0) + links
+            up = up.parent
+    for node in scored:
+        bonus = 1.5 if node.tag in ("article", "main") or node.marked else 1.0
+        node.score = scored[node] * bonus * (1 - min(1.0, linked.get(node, 0) / max(length.get(node, 1), 1)))
+    return max(scored, key=lambda n: n.score, default=None), length, linked
+
+
 @F.pandas_udf(StringType())
 def _extract(pages: pd.Series) -> pd.Series:
     return pages.map(main_text)

@@ -147,6 +147,25 @@ def test_article_text(spark):
     assert [r.t for r in rows] == [want, "", "", "deep"]
 
 
+def paragraphs(first, last):
+    return "".join(f"<p>Paragraph {i} is long enough, has commas, and goes on for a while, as text does.</p>" for i in range(first, last))
+
+
+def numbers(page):
+    return [int(line.split()[1]) for line in main_text(page).splitlines()]
+
+
+# The pages of the next two tests are made up.
+def test_article_inside_telling_wrappers():
+    text, aside = paragraphs(0, 5), f'<div class="comments">{paragraphs(5, 7)}</div>'
+    for page in (f'<div class="container has-sidebar"><article>{text}</article>{aside}</div>', f'<form id="aspnetForm"><div>{text}</div>{aside}</form>',
+                 f'<form><div class="with-header"><div>{text}</div></div></form>', f'<div class="cookie-consent"><main>{text}</main></div>'):
+        assert numbers(page) == [0, 1, 2, 3, 4]
+    replies = "".join(f'<article class="comment">{text}</article>' for _ in range(4))
+    assert numbers(f'<main><article>{paragraphs(8, 9)}</article><div id="comments">{replies}</div></main>') == [8]
+    assert numbers(f'<div>{paragraphs(8, 10)}</div><div class="sidebar">{text}</div>') == [8, 9]
+
+
 def test_archive_round_trip(spark):
     pages = [(i, f"http://h/{i}", ["same", f"own {i}\r\n\r\n", None, "é" * i][i % 4], "x") for i in range(200)] + [(None, None, "same", "x"), (300, "a b\nc", "same", "x")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, digest string")
