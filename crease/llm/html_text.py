@@ -2,7 +2,7 @@
 
 A page becomes a tree of block elements. Each paragraph passes points for its length and its commas to its parent and,
 halved, to its grandparent. A container's points are discounted by the share of its text that lies in links. The best
-container is taken as the article, together with siblings that score well or read like running text.
+container is taken as the article, together with the parts beside it that score well or read like running text.
 
 Forms, and elements whose names speak of surroundings, are left out. But some of them wrap the article itself: those
 that hold an article or most of the page's text are scored like all others.
@@ -194,17 +194,19 @@ def main_text(page: str | None) -> str:
     best, length, linked = _best(blocks)
     if not best:
         return ""
+    fair = max(2.0, 0.2 * best.score)
     up = best
     while up.parent and up.tag not in ("article", "main"):
         up = up.parent
     best = up if up.tag in ("article", "main") else best
+    while best.parent and length[best.parent] == length[best]:
+        best = best.parent
     taken = {best}
-    if best.tag not in ("article", "main", "body", "html") and best.parent:
-        for other in best.parent.parts:
-            if isinstance(other, Node) and other in length:
-                density = linked[other] / max(length[other], 1)
-                if other.score >= max(2.0, 0.2 * best.score) or other.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and density < 0.25:
-                    taken.add(other)
+    for other in best.parent.parts if best.parent else ():
+        if isinstance(other, Node) and other in length:
+            prose = length[other] >= 25 or other.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre")
+            if other.score >= fair or prose and linked[other] / max(length[other], 1) < 0.25:
+                taken.add(other)
     inside: dict[Node, bool] = {}
 
     def within(node: Node | None) -> bool:
@@ -216,7 +218,7 @@ def main_text(page: str | None) -> str:
         inside.update(dict.fromkeys(path, found))
         return found
 
-    return "\n".join(text for node, text, _ in blocks if within(node))
+    return "\n".join(text for node, text, links in blocks if within(node) or node is best.parent and len(text) >= 25 and links / len(text) < 0.25)
 
 
 def _best(blocks: list[tuple[Node, str, int]]) -> tuple[Node | None, dict[Node, int], dict[Node, int]]:

@@ -166,6 +166,15 @@ def test_article_inside_telling_wrappers():
     assert numbers(f'<div>{paragraphs(8, 10)}</div><div class="sidebar">{text}</div>') == [8, 9]
 
 
+def test_parts_beside_the_best_container():
+    text = paragraphs(0, 10)
+    assert main_text(f"<main><h1>Title</h1><article>{text}</article></main>").startswith("Title\nParagraph 0")
+    assert numbers(f"<main><article>{text}</article><article>{paragraphs(10, 11)}</article></main>") == list(range(11))
+    assert numbers(f"<div><div>{text}</div><div>{paragraphs(10, 11)}</div></div>") == list(range(11))
+    assert numbers(f"<div><div><div>{text}</div></div><section>{paragraphs(10, 11)}</section></div>") == list(range(11))
+    assert numbers(f'<main><article>{text}</article><div><a href="/">Paragraph 11 is a link to another page, with words</a></div></main>') == list(range(10))
+
+
 def test_archive_round_trip(spark):
     pages = [(i, f"http://h/{i}", ["same", f"own {i}\r\n\r\n", None, "é" * i][i % 4], "x") for i in range(200)] + [(None, None, "same", "x"), (300, "a b\nc", "same", "x")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, digest string")
