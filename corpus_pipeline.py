@@ -13,6 +13,7 @@ from crease.llm.near_copies import near_copy_groups
 from crease.llm.packing import pack, token_pieces
 from crease.llm.queries import vocabulary
 from crease.llm.resampling import resample
+from crease.llm.tables import possibly_among
 from crease.session import written
 
 
@@ -22,9 +23,15 @@ def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group whose sets of five-word runs share at least 80% of their union: that of the smallest id."""
+    """One document of each group whose sets of five-word runs share at least 80% of their union: that of the smallest id.
+
+    Of rows that repeat both id and text, one is kept.
+    """
     others = near_copy_groups(docs, n=5, percent=80).filter("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = written(docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id").join(others, "doc_id", "left_anti"), "repeated")
+    once = docs.join(others.union(repeated), "doc_id", "left_anti").select(*docs.columns)
+    firsts = possibly_among(docs, "doc_id", repeated).join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.union(firsts.select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -114,10 +114,11 @@ def mix_sources(sized: DataFrame, weights, share: float = 1.5, most: float = 2.0
                 shard_slots: int = 1 << 14, seed: int = 0) -> tuple[DataFrame, pd.DataFrame]:
     """(the mix, the plan). The mix has a row for each stretch of a document in a slot.
 
-    ``sized`` holds (id, source, size in words), and should be a written table. The mix names shard, slot, source_no,
-    pass, block, id, start (word of the document) and words; the same table and seed give the same mix. A block is taken
-    once in each full pass, so no document is taken more than ceil(``most``) times. Documents without words are in no
-    block, sources without words get no target, and a NULL source is a source. Rows that repeat an id stay apart.
+    ``sized`` holds (row, id, source, size in words), with a number of its own for each row, and should be a written
+    table. The mix names shard, slot, source_no, pass, block, row, id, start (word of the document) and words; the same
+    table and seed give the same mix. A block is taken once in each full pass, so no document is taken more than
+    ceil(``most``) times. Documents without words are in no block, sources without words get no target, and a NULL
+    source is a source. Rows that repeat an id stay apart by their numbers.
     """
     spark = sized.sparkSession
     plan = plan_mix(sized, weights, share, most)
@@ -134,18 +135,19 @@ def mix_sources(sized: DataFrame, weights, share: float = 1.5, most: float = 2.0
 
     names = spark.createDataFrame([(s if isinstance(s, str) else None, i) for i, s in enumerate(plan["source"])], "name string, source_no int")
     placed = with_running_total(sized.filter("size > 0").join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name"))),
-                                "source_no", ["id", "size"], "size", "before")
+                                "source_no", ["id", "size"], "size", "before", ties=["row"])
     last = F.col("before") + F.col("size") - 1
     start, end = F.greatest(F.col("before"), F.col("block") * block_words), F.least(last + 1, (F.col("block") + 1) * block_words)
     stretches = (placed.withColumn("block", F.explode(F.sequence(F.expr(f"before div {block_words}"), F.floor(last / block_words))))
-                 .select("source_no", "block", "id", (start - F.col("before")).alias("start"), (end - start).alias("words")))
+                 .select("source_no", "block", "row", "id", (start - F.col("before")).alias("start"), (end - start).alias("words")))
     # Spark takes the slots for as few rows as the draws they come from, and would broadcast them.
     return slots.hint("merge").join(stretches, ["source_no", "block"]), plan
 
 
-def sized_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """(id, source, size in words) of each document, as a written table."""
-    return written(docs.select(F.col(key).cast("long").alias("id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size")), "mix")
+def sized_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", row: str | None = None) -> DataFrame:
+    """(row, id, source, size in words) of each document, as a written table. Rows are numbered unless ``row`` names their numbers."""
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    return written(docs.select(number.alias("row"), F.col(key).cast("long").alias("id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size")), "mix")
 
 
 def _cut_texts(batches):
@@ -169,12 +171,14 @@ def _cut_texts(batches):
 def mixed_documents(docs: DataFrame, weights, block_words: int = 1024, key: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
     """The documents as the mix takes them, in the columns of ``docs``: repeated, cut at block bounds, or left out.
 
-    A character count in ``n_chars`` follows the cut text. Keys should be unique; rows without a key are left out.
+    A character count in ``n_chars`` follows the cut text. Rows that repeat a key are taken each on its own; rows without
+    a key are left out. The documents are written with a number for each row, by which they meet what the mix takes.
     """
-    mix, _ = mix_sources(sized_documents(docs.filter(F.col(key).isNotNull()), key, text, source), weights, block_words=block_words, **settings)
-    stretches = mix.groupBy("id").agg(F.collect_list(F.struct("pass", "start", "words")).alias("_stretches")).withColumnRenamed("id", "_id")
+    numbered = written(docs.filter(F.col(key).isNotNull()).withColumn("_row", F.monotonically_increasing_id()), "mix")
+    mix, _ = mix_sources(sized_documents(numbered, key, text, source, "_row"), weights, block_words=block_words, **settings)
+    stretches = mix.groupBy("row").agg(F.collect_list(F.struct("pass", "start", "words")).alias("_stretches"))
     others = [c for c in docs.columns if c != text]
-    rows = docs.join(stretches, F.col(key) == F.col("_id")).select(*others, F.col(text).alias("_text"), word_count(text).alias("_size"), "_stretches")
+    rows = numbered.join(stretches.withColumnRenamed("row", "_row"), "_row").select(*others, F.col(text).alias("_text"), word_count(text).alias("_size"), "_stretches")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others).schema)
     taken = rows.mapInPandas(_cut_texts, f"{schema}, _taken string")
     length = F.char_length("_taken").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None

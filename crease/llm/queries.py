@@ -34,10 +34,10 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of 1.5 times the corpus takes from each document, with sources weighing 5, 2, 1 in turn."""
     sized = sized_documents(spark.read.parquet(f"{folder}/documents.parquet"))
     mix, plan = mixing.mix_sources(sized, weights=(5, 2, 1))
-    taken = mix.groupBy("id").agg(F.sum("words").alias("taken"))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     targets = spark.createDataFrame([(s if isinstance(s, str) else None, int(n), float(t)) for s, n, t in zip(plan["source"], plan["size"], plan["target"])],
                                     "name string, source_size long, target double")
-    return (sized.join(taken, "id", "left").join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("name")))
+    return (sized.join(taken, "row", "left").join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("name")))
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"))
 
 

@@ -26,19 +26,19 @@ def possibly_among(df: DataFrame, column: str, keys: DataFrame, bits: int = 1 <<
 
 
 def with_running_total(df: DataFrame, group: str, order: Sequence[str], amount: Column | str, total: str,
-                       rows: int | None = None) -> DataFrame:
+                       rows: int | None = None, ties: Sequence[str] = ()) -> DataFrame:
     """Add ``total``: the sum of ``amount`` over the rows before this one in its group.
 
     Rows are ordered by a hash of ``order``, then by ``order`` itself. The sum is taken in two levels, over about
     sqrt(rows) hash ranges and then inside each range, so a group holding most rows is still shared by many tasks.
-    Rows that are equal in ``order`` follow one another in any order.
+    Rows that are equal in ``order`` follow one another by ``ties``, if given, or in any order.
     """
     parts = isqrt(rows if rows is not None else df.count()) + 1
     df = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts))).withColumn("_amount", F.expr(amount) if isinstance(amount, str) else amount)
     sums = df.groupBy(group, "_part").agg(F.sum("_amount").alias("_sum"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(F.col(group).alias("_group"), F.col("_part").alias("_of"), F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy(group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(group, "_part").orderBy(*order, *ties).rowsBetween(Window.unboundedPreceding, -1)
     return (df.join(sums, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
             .withColumn(total, (F.coalesce(F.sum("_amount").over(inside), F.lit(0)) + F.col("_before")).cast("long"))
             .drop("_part", "_amount", "_group", "_of", "_before"))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import gzip
 import hashlib
 from base64 import b32encode
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crease.llm import mixing, warc
+import corpus_pipeline
+from crease.llm import mixing, queries, warc
 from crease.llm.html_text import article_text, main_text
 from crease.llm.near_vectors import near_vector_groups
 from crease.llm.nearest import nearest
@@ -58,6 +60,27 @@ def test_mixed_documents_keep_columns_and_words(spark):
     assert mixing.mixed_documents(docs.limit(0), (1,)).count() == 0
 
 
+def test_repeated_rows_are_mixed_each_on_its_own(spark):
+    docs = spark.createDataFrame([(i // 2, " ".join(f"{i // 2}.{k}" for k in range(50)), "s", 1, 0) for i in range(80)], DOCS)
+    words = Counter(w for r in mixing.mixed_documents(docs, (1,), share=2.0, block_words=16).collect() for w in r.text.split())
+    assert len(words) == 2000 and set(words.values()) == {4}
+
+
+def test_report_of_a_mix_with_repeated_rows(spark, tmp_path):
+    docs = spark.createDataFrame([(i // 2, "w " * 50, "ab"[i % 4 // 2], 1, 0) for i in range(80)], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.mix_sources(spark, str(tmp_path)).collect()
+    assert len(rows) == 80 and all(r.taken <= 2 * r["size"] for r in rows) and abs(sum(r.taken for r in rows) - 6000) <= 128
+
+
+def test_repeated_rows_are_near_copies(spark):
+    text = [" ".join(f"{i}.{k}" for k in range(20)) for i in range(4)]
+    rows = [(1, text[0]), (1, text[0]), (2, text[1]), (3, text[0]), (3, text[0]), (4, text[2]), (4, text[3]), (None, text[1]), (None, text[1])]
+    docs = spark.createDataFrame([(i, t, "s", 1, 0) for i, t in rows], DOCS)
+    kept = Counter((r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect())
+    assert kept == {(1, text[0]): 1, (2, text[1]): 1, (4, text[2]): 1, (4, text[3]): 1, (None, text[1]): 2}
+
+
 def test_shards_are_gapless_and_move_few_rows(spark):
     df = spark.range(20000).withColumn("slot", F.lit("old")).unionByName(spark.createDataFrame([(None, "x"), (None, "x"), (5, "x")], "id long, slot string"))
     rows = assign_shards(df, ["id"], [1, 1, 2, 0]).toPandas()
