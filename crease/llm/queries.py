@@ -14,9 +14,12 @@ from crease.llm.near_copies import near_copy_groups
 from crease.llm.near_vectors import near_vector_groups
 from crease.llm.nearest import nearest
 from crease.llm.packing import pack, token_pieces
+from crease.llm.phrases import collocations
 from crease.llm.resampling import resample
+from crease.llm.secret_scan import scan_secrets
 from crease.llm.sharding import assign_shards, rendezvous_shard
 from crease.llm.warc import new_archive_folder, read_archive, write_archive
+from crease.llm.whitening import whiten
 from crease.session import written
 
 
@@ -89,3 +92,19 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance for a corpus like the documents labelled as good, and whether the draw keeps it."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return resample(docs, spark.read.parquet(f"{folder}/labels.parquet")).select("doc_id", "importance", "kept")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, access keys and other random strings."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return scan_secrets(spark.read.parquet(f"{folder}/documents.parquet"), ranks)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words of each language."""
+    return collocations(spark.read.parquet(f"{folder}/documents.parquet"), longest=5, least=100, top=2000)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight components of largest variance, scaled to unit variance."""
+    return whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), components=8)
