@@ -24,7 +24,7 @@ from crease.session import written
 CLASSES = np.ones(256, np.uint8)
 CLASSES[[9, 32]] = 0
 CLASSES[[ord(c) for c in ".,;:!?\n\v\f\r"]] = 2
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 
 def word_slices(texts: pa.Array):
@@ -38,13 +38,15 @@ def word_slices(texts: pa.Array):
         np.not_equal(inside[1:], inside[:-1], out=cut[1:-1])
         cut[bounds] = True
         edges = np.flatnonzero(cut)
-        starts = edges[:-1][inside[edges[:-1]]] if len(part) else edges[:0]
+        if len(edges) < 2:
+            continue
+        lengths, edges = np.diff(edges), edges[:-1]
+        starts, lengths = edges[inside[edges]], lengths[inside[edges]]
         if not len(starts):
             continue
         text = np.searchsorted(bounds, starts, "right") - 1
         piece = np.searchsorted(np.flatnonzero(kind == 2), starts) + text
-        before = np.concatenate([[0], np.cumsum(inside)])
-        ends = np.append(before[starts], before[-1]).astype(np.int32)
+        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
         coded = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(part[inside])).dictionary_encode()
         yield coded.indices.to_numpy(), coded.dictionary, first + text, np.append(piece[1:] == piece[:-1], False)
 
