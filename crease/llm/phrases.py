@@ -4,9 +4,10 @@ At every word of a piece of text stands a window of the next words, padded where
 windows are counted; the counts of all shorter phrases are sums over the windows that begin with them, which one ROLLUP
 over the window's columns gives.
 
-A phrase can't be more frequent than a pair of neighbours inside it. So pairs are counted before, by a hash, and windows
-are also padded from the first pair on that is too rare. That changes no count that matters, but leaves few different
-windows to shuffle. The filter of frequent pairs has a fixed size: with very many of them it lets more windows pass.
+A phrase can't be more frequent than a shorter one inside it. So words, then pairs and triples of frequent ones, are
+counted before by their hashes, and windows are also padded from the first run of them on that is too rare. That changes
+no count that matters, but leaves few different windows to shuffle. The bitmap of frequent runs has a fixed size: with
+very many of them it lets more windows pass.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ CLASSES = np.ones(256, np.uint8)
 CLASSES[[9, 32]] = 0
 CLASSES[[ord(c) for c in ".,;:!?\n\v\f\r"]] = 2
 SLICE_BYTES = 1 << 20
+#: Size of the runs of words that are counted beforehand, at most.
+MARKED = 3
 
 
 def word_slices(texts: pa.Array):
@@ -51,50 +54,66 @@ def word_slices(texts: pa.Array):
         yield coded.indices.to_numpy(), coded.dictionary, first + text, np.append(piece[1:] == piece[:-1], False)
 
 
-def _pairs(codes: np.ndarray, dictionary: pa.Array, groups: np.ndarray) -> np.ndarray:
-    """A hash of each word, the next one and the group."""
-    data, offsets = utf8(dictionary)
-    hashes = words(data, offsets, np.ones(256, np.uint8), fold=False)[0][codes]
-    return mix(hashes[:-1] + mix(hashes[1:] ^ groups[:-1]))
+def _ahead(column: np.ndarray, k: int) -> np.ndarray:
+    """The column ``k`` places further on, with zeros at the end."""
+    return np.append(column[k:], np.zeros(min(k, len(column)), column.dtype))
 
 
-def frequent_pairs(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bitmap of 2^``bits`` places that marks the hash of every pair of neighbours found ``least`` times in a group."""
-    def pairs(batches):
-        for batch in batches:
-            groups = batch.column(1).to_numpy().view(np.uint64)
-            for codes, dictionary, text, joined in word_slices(batch.column(0)):
-                found, n = np.unique(_pairs(codes, dictionary, groups[text])[joined[:-1]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["pair", "n"])
-
-    counts = docs.select("text", F.xxhash64("lang")).mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    place = F.shiftrightunsigned("pair", 64 - bits)
-    bit = F.expr("shiftleft(1L, cast(_place % 64 as int))")
-    marks = (counts.filter(F.col("n") >= least).select(place.alias("_place")).groupBy(F.shiftright("_place", 6).alias("part"))
-             .agg(F.bit_or(bit).alias("marks")).toPandas())
-    bitmap = np.zeros(1 << max(bits - 6, 0), np.uint64)
-    bitmap[marks["part"].to_numpy(np.int64)] = marks["marks"].to_numpy(np.int64).view(np.uint64)
+def runs(codes: np.ndarray, dictionary: pa.Array, groups: np.ndarray, joined: np.ndarray, frequent: np.ndarray | None, longest: int):
+    """(hash, whether it can be frequent) of the run of 1, 2 .. ``longest`` words at each word, as one pair of arrays for each size.
+
+    A run can be frequent if ``frequent``, a bitmap, marks it and all runs inside. The last size is only tested by what is inside.
+    """
+    data, offsets = utf8(dictionary)
+    hashes = words(data, offsets, np.ones(256, np.uint8), fold=False)[0][codes]
+    run, able = mix(hashes ^ groups), np.ones(len(codes), bool)
+    for size in range(1, longest + 1):
+        if size > 1:
+            run, able = mix(run + _ahead(hashes, size - 1)), able & _ahead(able, 1) & joined
+        if size < longest:
+            place = run >> np.uint64(64 - (len(frequent) * 64).bit_length() + 1)
+            able = able & (frequent[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+        yield run, able
+
+
+def frequent_runs(docs: DataFrame, least: int, bits: int) -> np.ndarray:
+    """A bitmap of 2^``bits`` places that marks the hashes of runs of up to ``MARKED`` words found ``least`` times in a group."""
+    bitmap = np.zeros(1 << (bits - 6), np.uint64)
+    for size in range(1, MARKED + 1):
+        shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+        def hashes(batches):
+            for batch in batches:
+                groups = batch.column(1).to_numpy().view(np.uint64)
+                for codes, dictionary, text, joined in word_slices(batch.column(0)):
+                    *_, (run, able) = runs(codes, dictionary, groups[text], joined, shared.value, size)
+                    found, n = np.unique(run[able], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["run", "n"])
+
+        counts = docs.select("text", F.xxhash64("lang")).mapInArrow(hashes, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+        bit = F.expr("shiftleft(1L, cast(_place % 64 as int))")
+        marks = (counts.filter(F.col("n") >= least).select(F.shiftrightunsigned("run", 64 - bits).alias("_place"))
+                 .groupBy(F.shiftright("_place", 6).alias("part")).agg(F.bit_or(bit).alias("marks")).toPandas())
+        bitmap = bitmap.copy()
+        bitmap[marks["part"].to_numpy(np.int64)] |= marks["marks"].to_numpy(np.int64).view(np.uint64)
     return bitmap
 
 
-def longest_windows(docs: DataFrame, longest: int, bitmap: np.ndarray, bits: int) -> DataFrame:
+def longest_windows(docs: DataFrame, longest: int, bitmap: np.ndarray) -> DataFrame:
     """(lang, w1 .. w``longest``, n): how often each window occurs; NULL columns pad it."""
     names = [f"w{k + 1}" for k in range(longest)]
-    marked = docs.sparkSession.sparkContext.broadcast(bitmap)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def windows(batches):
-        frequent = marked.value
         for batch in batches:
             groups, langs = batch.column(1).to_numpy().view(np.uint64), batch.column(2).dictionary_encode()
             for codes, dictionary, text, joined in word_slices(batch.column(0)):
-                place = _pairs(codes, dictionary, groups[text]) >> np.uint64(64 - bits)
-                goes_on = joined.copy()
-                goes_on[:-1] &= (frequent[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+                able = [a for _, a in runs(codes, dictionary, groups[text], joined, shared.value, MARKED + 1)][:MARKED]
                 # The lead columns: each holds the codes one word further on, as far as the window goes.
-                columns, open_ = [codes], goes_on
-                for k in range(1, longest):
-                    columns.append(np.where(open_, np.append(codes[k:], np.zeros(min(k, len(codes)), codes.dtype)), -1))
-                    open_ = open_ & np.append(goes_on[k:], np.zeros(min(k, len(codes)), bool))
+                columns, open_ = [], np.ones(len(codes), bool)
+                for k in range(longest):
+                    open_ = open_ & _ahead(able[min(k, MARKED - 1)], max(0, k - MARKED + 1))
+                    columns.append(np.where(open_, _ahead(codes, k), -1))
                 table = pa.table([langs.indices.to_numpy()[text], *columns], ["lang", *names]).group_by(["lang", *names]).aggregate([([], "count_all")])
                 table = table.combine_chunks()
                 texts = [dictionary.take(pa.array(c, mask=c < 0)) for c in (table[name].to_numpy() for name in names)]
@@ -106,14 +125,14 @@ def longest_windows(docs: DataFrame, longest: int, bitmap: np.ndarray, bits: int
 def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100, text: str = "text", lang: str = "lang", bits: int = 27) -> DataFrame:
     """(lang, size, phrase, n) of all phrases of up to ``longest`` words found ``least`` times; size 0 counts all words of a language."""
     docs = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    windows = longest_windows(docs, longest, frequent_pairs(docs, least, bits), bits)
+    windows = longest_windows(docs, longest, frequent_runs(docs, least, bits))
     columns = [f"w{k + 1}" for k in range(longest)]
     # grouping_id() has a set bit for each column that is summed over, the last column's being the lowest.
     size = "CASE grouping_id() " + " ".join(f"WHEN {2 ** (longest - k) - 1} THEN {k}" for k in range(longest + 1)) + " END"
     summed = docs.sparkSession.sql(
         f"SELECT lang, {size} AS size, {', '.join(columns)}, sum(n) AS n FROM {{windows}} GROUP BY lang, ROLLUP ({', '.join(columns)})", windows=windows)
     # A window that is padded at its last column repeats a shorter phrase.
-    whole = F.size(F.array_compact(F.array(*columns))) == F.col("size")
+    whole = sum(F.col(c).isNotNull().cast("int") for c in columns) == F.col("size")
     return summed.filter(whole & ((F.col("n") >= least) | (F.col("size") == 0))).select("lang", "size", F.concat_ws(" ", *columns).alias("phrase"), "n")
 
 
@@ -126,7 +145,7 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
     among n words score floor(1000 a n / (l r)), and the cut with the lowest score counts, the first of equal ones. Phrases
     that occur only inside a longer one are left out.
 
-    The filter of frequent pairs takes 2^``bits`` bits; results don't depend on it.
+    The bitmap of frequent runs takes 2^``bits`` bits; results don't depend on it.
 
     NULL texts are empty, NULL languages are ``und``. Repeated rows count each time. An empty table gives no rows. Other
     columns, whatever their names, play no part.
