@@ -2,7 +2,7 @@
 
 A page becomes a tree of block elements. Each paragraph passes points for its length and its commas to its parent and,
 halved, to its grandparent. A container's points are discounted by the share of its text that lies in links. The best
-container is taken as the article, together with the parts beside it that score well or read like running text.
+container is taken as the article, together with all parts beside it but those that hold links only.
 
 Forms, and elements whose names speak of surroundings, are left out. But some of them wrap the article itself: those
 that hold an article or most of the page's text are scored like all others.
@@ -18,9 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s]+)))?")
 _SPACE = re.compile(r"\s+")
+_WORD = re.compile(r"\w")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 #: Elements whose content is data or code: it ends only at the element's own end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp", "noembed", "noframes"}
@@ -39,24 +41,30 @@ ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|ba
 #: Those of them that mark texts of their own, which may be longer than the article and hold article elements too.
 OTHER = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies|reply|related|recommended|newsletter|cookies?|consent)(?:$|[\s_-])", re.I)
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|main)(?:$|[\s_-])", re.I)
+#: The heading of an article, unlike that of a page.
+HEADING = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story)[_-]+header(?=$|[\s_-])", re.I)
 
 
 class Node:
     """A block element: its parts are runs of text, links as (text,) and child nodes, in page order.
 
-    ``doubtful`` is the nearest element, from this one upwards, that is left out unless it wraps the article.
+    ``doubtful`` is the nearest element, from this one upwards, that is left out unless it wraps the article. ``length``
+    and ``linked`` count the characters of all text and of links, here and below.
     """
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "score", "marked", "names", "doubtful")
+    __slots__ = ("tag", "parent", "parts", "dropped", "score", "marked", "names", "doubtful", "in_article", "length", "linked")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False, marked: bool = False, names: str = "", doubtful: bool = False):
         self.tag, self.parent, self.parts, self.dropped, self.score, self.marked = tag, parent, [], dropped, 0.0, marked
         self.names, self.doubtful = names, self if doubtful else parent and parent.doubtful
+        self.in_article = tag == "article" or parent is not None and parent.in_article
+        self.length = self.linked = 0
 
 
-def parse(page: str) -> Node:
-    """The tree of block elements; unclosed and misplaced tags are read as browsers commonly do."""
-    root = node = Node("html", None)
+def parse(page: str) -> list[Node]:
+    """The tree of block elements, each after its parent; unclosed and misplaced tags are read as browsers commonly do."""
+    node = Node("html", None)
+    nodes, met = [node], {"html"}
     at, links = 0, 0
     while at < len(page):
         tag = _TOKEN.search(page, at)
@@ -78,59 +86,57 @@ def parse(page: str) -> Node:
         elif name in BLOCKS:
             links = 0
             if closing:
-                up = node
+                up = node if name in met else None
                 while up and up.tag != name:
                     up = up.parent
                 if up and up.parent:
                     node = up.parent
                 continue
-            up = node
-            if up.tag == "p":
-                node = up = up.parent
+            if node.tag == "p":
+                node = node.parent
             kinds, bounds = CLOSES.get(name, ((), ()))
-            while up.parent and up.tag not in bounds:
+            up = node if met.intersection(kinds) else None
+            while up and up.parent and up.tag not in bounds:
                 if up.tag in kinds:
                     node = up.parent
                 up = up.parent
             names = " ".join(v for k, *values in _ATTRIBUTE.findall(tag[3]) if k.lower() in ("class", "id", "role") for v in values) if tag[3] else ""
-            hidden = bool(names) and name not in ("html", "body", "article", "main") and bool(ASIDE.search(names)) and not ARTICLE.search(names)
-            child = Node(name, node, node.dropped or (name in DROPPED and not (name == "header" and _in_article(node))), bool(names and ARTICLE.search(names)),
+            hidden = bool(names) and name not in ("html", "body", "article", "main") and bool(ASIDE.search(HEADING.sub(" ", names)))
+            child = Node(name, node, node.dropped or (name in DROPPED and not (name == "header" and node.in_article)), not hidden and bool(names and ARTICLE.search(names)),
                          names, hidden or name == "form")
             node.parts.append(child)
+            nodes.append(child)
+            met.add(name)
             node = child
-    return root
-
-
-def _in_article(node: Node | None) -> bool:
-    while node:
-        if node.tag == "article":
-            return True
-        node = node.parent
-    return False
+    return nodes
 
 
 def _blocks(node: Node) -> list[tuple[Node, str, int]]:
-    """(element, text, characters in links) of each block of running text below a node, in page order."""
-    found, stack = [], [(node, 0, [], 0)]
+    """(element, text, characters in links) of each block of running text below a node, in page order.
+
+    A block without words beside its links, such as a menu with marks between, counts as a link as a whole.
+    """
+    found, stack = [], [(node, 0)]
     while stack:
-        node, k, run, linked = stack.pop()
+        node, k = stack.pop()
+        run, beside, linked = [], [], 0
         while k <= len(node.parts):
             part = node.parts[k] if k < len(node.parts) else None
             k += 1
             if part is None or isinstance(part, Node):
                 text = _SPACE.sub(" ", unescape("".join(run))).strip()
                 if text and not node.dropped:
-                    found.append((node, text, linked))
-                run, linked = [], 0
+                    found.append((node, text, min(linked, len(text)) if not linked or _WORD.search(unescape("".join(beside))) else len(text)))
+                run, beside, linked = [], [], 0
                 if part is not None and not part.dropped:
-                    stack.append((node, k, run, linked))
-                    stack.append((part, 0, [], 0))
+                    stack += [(node, k), (part, 0)]
                     break
             elif isinstance(part, tuple):
                 run.append(part[0])
                 linked += len(part[0])
             else:
                 run.append(part)
+                beside.append(part)
     return found
 
 
@@ -183,30 +189,26 @@ def main_text(page: str | None) -> str:
     """The article's blocks, one a line; empty if the page has no text. Nothing within the article is left out but asides."""
     if not page:
         return ""
-    blocks = _blocks(parse(page))
+    nodes = parse(page)
+    blocks = _blocks(nodes[0])
     wrappers, kept = _wrappers(blocks)
     blocks = [b for b in blocks if b[0].doubtful in wrappers]
-    best = _best(blocks)[0]
+    best = _best(nodes, blocks)
     while best:
         kept.add(best.doubtful)
         best = best.parent
     blocks = [b for b in blocks if b[0].doubtful in kept]
-    best, length, linked = _best(blocks)
+    best = _best(nodes, blocks)
     if not best:
         return ""
-    fair = max(2.0, 0.2 * best.score)
     up = best
     while up.parent and up.tag not in ("article", "main"):
         up = up.parent
     best = up if up.tag in ("article", "main") else best
-    while best.parent and length[best.parent] == length[best]:
+    while best.parent and best.parent.length == best.length:
         best = best.parent
-    taken = {best}
-    for other in best.parent.parts if best.parent else ():
-        if isinstance(other, Node) and other in length:
-            prose = length[other] >= 25 or other.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre")
-            if other.score >= fair or prose and linked[other] / max(length[other], 1) < 0.25:
-                taken.add(other)
+    beside = [other for other in best.parent.parts if isinstance(other, Node)] if best.parent else []
+    taken = {best, *(other for other in beside if other.tag in HEADINGS or other.linked < other.length)}
     inside: dict[Node, bool] = {}
 
     def within(node: Node | None) -> bool:
@@ -218,13 +220,13 @@ def main_text(page: str | None) -> str:
         inside.update(dict.fromkeys(path, found))
         return found
 
-    return "\n".join(text for node, text, links in blocks if within(node) or node is best.parent and len(text) >= 25 and links / len(text) < 0.25)
+    return "\n".join(text for node, text, links in blocks if within(node) or node is best.parent and links < len(text))
 
 
-def _best(blocks: list[tuple[Node, str, int]]) -> tuple[Node | None, dict[Node, int], dict[Node, int]]:
-    """The container with most points, and the characters of all text and of links in each element."""
-    length: dict[Node, int] = {}
-    linked: dict[Node, int] = {}
+def _best(nodes: list[Node], blocks: list[tuple[Node, str, int]]) -> Node | None:
+    """The container with most points; also counts the characters in each element."""
+    for node in nodes:
+        node.length = node.linked = 0
     scored: dict[Node, float] = {}
     for node, text, links in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= 25 else 0.2
@@ -233,14 +235,15 @@ def _best(blocks: list[tuple[Node, str, int]]) -> tuple[Node | None, dict[Node,
             if up:
                 scored[up] = scored.get(up, 0.0) + points * share
                 up, share = up.parent, share / 2
-        up = node
-        while up:
-            length[up], linked[up] = length.get(up, 0) + len(text), linked.get(up, 0) + links
-            up = up.parent
+        node.length += len(text)
+        node.linked += links
+    for node in reversed(nodes[1:]):
+        node.parent.length += node.length
+        node.parent.linked += node.linked
     for node in scored:
         bonus = 1.5 if node.tag in ("article", "main") or node.marked else 1.0
-        node.score = scored[node] * bonus * (1 - min(1.0, linked.get(node, 0) / max(length.get(node, 1), 1)))
-    return max(scored, key=lambda n: n.score, default=None), length, linked
+        node.score = scored[node] * bonus * (1 - node.linked / max(node.length, 1))
+    return max(scored, key=lambda n: n.score, default=None)
 
 
 @F.pandas_udf(StringType())

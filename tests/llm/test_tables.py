@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import time
 from base64 import b32encode
 from collections import Counter
 
@@ -198,6 +199,27 @@ def test_parts_beside_the_best_container():
     assert numbers(f'<main><article>{text}</article><div><a href="/">Paragraph 11 is a link to another page, with words</a></div></main>') == list(range(10))
 
 
+def test_only_surroundings_are_left_out():
+    text = paragraphs(0, 6)
+    for name in ("post-comments", "entry-comments", "article-ads", "main-sidebar"):
+        assert numbers(f'<div class="page"><div class="post">{text}</div><div class="{name}">{paragraphs(6, 8)}</div></div>') == list(range(6))
+        assert numbers(f'<article>{text}<div class="{name}">{paragraphs(6, 8)}</div></article>') == list(range(6))
+    parts = ['<div class="entry-header">By A. Writer</div>', f"<div>{text}</div>", '<p>See <a href="/r">the full report</a>.</p>', "<div>The end.</div>",
+             '<div><a href="/">Home</a> | <a href="/b">Back</a></div>']
+    lines = main_text("<div>" + "".join(parts) + "</div>").splitlines()
+    assert lines[0] == "By A. Writer" and lines[-2:] == ["See the full report.", "The end."] and len(lines) == 9
+
+
+def test_quotes_open_only_after_an_equals_sign():
+    assert main_text("<p title=it's>One, two.</p><p title=it's>Three.</p><p title='a>b' class=\"c>d\">Four.</p>") == "One, two.\nThree.\nFour."
+
+
+def test_deep_pages_take_linear_time():
+    begun = time.process_time()
+    assert main_text("<div><p>" * 8000 + "deep").endswith("deep") and main_text("<ul><li><div>" * 8000 + "deep</b></p>" * 8000).startswith("deep")
+    assert time.process_time() - begun < 2
+
+
 def test_archive_round_trip(spark):
     pages = [(i, f"http://h/{i}", ["same", f"own {i}\r\n\r\n", None, "é" * i][i % 4], "x") for i in range(200)] + [(None, None, "same", "x"), (300, "a b\nc", "same", "x")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, digest string")
