@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,29 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def specification(path: str) -> dict:
+    """The content of a ``.json`` file that describes a plain byte-level BPE tokenizer."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    before = spec["pre_tokenizer"] or {}
+    if spec["model"]["type"] != "BPE" or before.get("type") != "ByteLevel" or before.get("add_prefix_space") or spec["normalizer"]:
+        raise ValueError(f"{path} isn't a plain byte-level BPE vocabulary")
+    return spec
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> tiktoken.Encoding:
+    """A compiled encoder with the ids of a byte-level BPE ``.json`` file; it is fast and remembers nothing between texts."""
+    spec, characters = specification(path), _byte_characters()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(map(characters.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+    merged = [spec["model"]["vocab"][a + b] for a, b in pairs]
+    if any(a >= b for a, b in zip(merged, merged[1:])):
+        raise ValueError(f"the ids of {path} don't follow the order of its merges")
+    return tiktoken.Encoding(path, pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
 class BytePairs:
     """The tokenizer of a byte-level BPE ``.json`` file, without begin, end or other added tokens.
 
@@ -40,11 +64,7 @@ class BytePairs:
     """
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        before = spec["pre_tokenizer"] or {}
-        if spec["model"]["type"] != "BPE" or before.get("type") != "ByteLevel" or before.get("add_prefix_space") or spec["normalizer"]:
-            raise ValueError(f"{path} isn't a plain byte-level BPE vocabulary")
+        spec = specification(path)
         vocabulary, characters = spec["model"]["vocab"], _byte_characters()
         self.byte_ids = np.zeros(256, np.int64)
         for character, byte in characters.items():

@@ -8,6 +8,7 @@ two smaller pieces there. Every step makes the sum of squared fills larger, so t
 
 from __future__ import annotations
 
+import zlib
 from math import ceil
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.bpe import byte_pairs
+from crease.llm.bpe import encoder
 
 #: Pieces packed together, and tasks that the groups are dealt to at most.
 GROUP, MOST_TASKS = 4096, 20_000
@@ -28,20 +29,24 @@ def cut(total: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, capacity) for start in range(first, total, capacity))]
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, piece, start, length, tokens) of every document, ended by the id ``end``.
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, key: str = "doc_id", text: str = "text", with_tokens: bool = True) -> DataFrame:
+    """(key, piece, start, length, ids_crc32, tokens) of every document, ended by the id ``end``.
 
-    ``tokens`` are little-endian unsigned 32-bit ids; ``start`` counts the document's ids before the piece. A NULL text is
-    empty, so only the end is left of it. ``tokenizer`` is the path of a byte-level BPE ``.json`` file.
+    ``tokens`` are little-endian unsigned 32-bit ids, and ``ids_crc32`` their checksum; ``with_tokens=False`` leaves them
+    out. ``start`` counts the document's ids before the piece. A NULL text is empty, so only the end is left of it. Rows are
+    cut each for itself, also where they repeat a key; other columns play no part. ``tokenizer`` is the path of a byte-level
+    BPE ``.json`` file.
     """
     def pieces(batches):
-        bpe, last = byte_pairs(tokenizer), int(end).to_bytes(4, "little")
+        encoding = encoder(tokenizer)
         for batch in batches:
             rows, held = [], 0
-            for name, ids in zip(batch.column(0).to_pylist(), bpe.encode(t or "" for t in batch.column(1).to_pylist())):
-                ids += last
-                rows += [(name, i, start, length, ids[4 * start:4 * (start + length)]) for i, (start, length) in enumerate(cut(len(ids) // 4, capacity))]
-                held += len(ids)
+            for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.append(encoding.encode_to_numpy(value.as_py() or "", allowed_special="all"), end).astype("<u4").tobytes()
+                for i, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
+                    part = ids[4 * start:4 * (start + length)]
+                    rows.append((name, i, start, length, zlib.crc32(part), part)[:len(fields)])
+                held += len(ids) if with_tokens else 0
                 if held > 1 << 23:
                     yield table(rows)
                     rows, held = [], 0
@@ -49,10 +54,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, key:
                 yield table(rows)
 
     def table(rows):
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [key, "piece", "start", "length", "tokens"])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), fields.values())], list(fields))
 
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-    return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(pieces, f"`{key}` long, piece int, start long, length long, tokens binary")
+    fields = {key: pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()} | ({"tokens": pa.binary()} if with_tokens else {})
+    schema = f"`{key}` long, piece int, start long, length long, ids_crc32 long" + ", tokens binary" * with_tokens
+    return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(pieces, schema)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -142,9 +148,11 @@ def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[l
 def pack(pieces: DataFrame, capacity: int, keys: list[str], length: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset``, the place in the sequence: gapless from 0, with at most ``capacity`` in all.
 
-    ``pieces`` should be a written table whose lengths are 1 to ``capacity``. All columns are kept; equal rows are packed
-    each for itself. Sequence numbers have gaps.
+    ``pieces`` should be a written table whose lengths are 1 to ``capacity``. All columns are kept, but for earlier ones
+    named ``sequence_id`` and ``offset``; equal rows are packed each for itself. Sequence numbers have gaps. An empty table
+    gives no rows.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     groups = max(1, ceil(pieces.count() / GROUP))
 
     def assign(group: pd.DataFrame) -> pd.DataFrame:
@@ -160,6 +168,7 @@ def pack(pieces: DataFrame, capacity: int, keys: list[str], length: str = "lengt
         return group.assign(sequence_id=group["_group"].to_numpy() * 2**32 + number, offset=offset).drop(columns="_group")
 
     # The number is given, as small rows would otherwise be joined to few tasks, and packing takes long for their size.
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups))).repartition(min(groups, MOST_TASKS), "_group")
+    # The row's number spreads rows that are equal in all keys; on a written table it stays the same when a task is repeated.
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*keys, F.monotonically_increasing_id()), F.lit(groups))).repartition(min(groups, MOST_TASKS), "_group")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return dealt.groupBy("_group").applyInPandas(assign, schema + ", sequence_id long, offset long")

@@ -77,9 +77,8 @@ def warc_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, each ended by id 2, packed into as few sequences of at most 1,024 as the search finds."""
-    pieces = token_pieces(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary(), capacity=1024, end=2)
-    lengths = written(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), "packing")
-    return pack(lengths, 1024, ["doc_id", "piece", "start", "length"])
+    pieces = token_pieces(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary(), capacity=1024, end=2, with_tokens=False)
+    return pack(written(pieces, "packing"), 1024, ["doc_id", "piece", "start", "length"])
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,8 +93,9 @@ def highest(scores: DataFrame, k: int, bins: int = 4096, few: int = 10_000) -> t
 
 
 def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, key: str = "doc_id", text: str = "text", quality: str = "quality",
-             buckets: int = 1 << 14, n: int = 2, most_labelled: int = 40_000, temperature: float = 0.001, care: float = 10.0, seed: int = 0) -> DataFrame:
-    """The documents with two more columns: ``importance``, and whether the draw has ``kept`` them.
+             buckets: int = 1 << 14, n: int = 2, most_labelled: int = 40_000, temperature: float = 0.001, care: float = 10.0, seed: int = 0,
+             names: tuple[str, str] = ("importance", "kept")) -> DataFrame:
+    """The documents with two more columns: ``importance``, and whether the draw has ``kept`` them, or other ``names`` for these.
 
     ``labels`` holds the key and a quality of 1 (good) or 0. At most about ``most_labelled`` of its rows, a fixed sample,
     are used: half as the good model's texts and half to find the importance from which documents count as good. All
@@ -130,11 +131,11 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, key: str
 
     able, accepted = weighed.agg(F.count("*"), F.count_if(F.col("weight") >= F.lit(float(least)))).first()
     k = min(able, accepted if k is None else k)
-    weight = F.col("importance")
+    weight = F.col(names[0])
     if k < 1:
         kept = F.lit(False)
     else:
         lowest, last = highest(weighed.select(score(F.col("weight"), F.col("id")).alias("score"), "id"), k)
         own = score(weight, number)
         kept = F.coalesce((own > lowest) | (own == lowest) & (number <= last if last is not None else F.lit(True)), F.lit(False))
-    return docs.withColumn("importance", weigh(F.col(text))).withColumn("kept", kept)
+    return docs.withColumn(names[0], weigh(F.col(text))).withColumn(names[1], kept)

@@ -69,8 +69,15 @@ def _writer(folder: str, file_bytes: int, date: str, level: int):
                 files.delete_file(temporary)
             return pa.RecordBatch.from_pydict({"file": [name], "shard": pa.array([shard], pa.int32()), "records": [records], "bytes": [size]})
 
+        repeats, of_page = {}, None
         for batch in batches:
-            for of, page, url, html, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
+            for of, page, same, refers_to, url, html in zip(*(column.to_pylist() for column in batch.columns)):
+                if same is not None:  # says what the next pages with this id revisit, by the digest of their payload
+                    repeats = {**(repeats if of_page == page else {}), same: refers_to}
+                    of_page = page
+                    continue
+                payload = (html or "").encode()
+                refers_to = repeats.get(hashlib.sha1(payload).digest()) if page is not None and of_page == page else None
                 if out and (of != shard or size >= file_bytes):
                     yield close()
                     out, number = None, number + 1 if of == shard else 0
@@ -78,7 +85,7 @@ def _writer(folder: str, file_bytes: int, date: str, level: int):
                     shard, records, size, temporary = of, 0, 0, f"{base}/.{uuid4().hex}.part"
                     out = files.open_output_stream(temporary)
                 packer = zlib.compressobj(level, wbits=31)
-                packed = packer.compress(record(page, url, (html or "").encode(), refers_to, date)) + packer.flush()
+                packed = packer.compress(record(page, url, payload, refers_to, date)) + packer.flush()
                 out.write(packed)
                 records, size = records + 1, size + len(packed)
         if out:
@@ -92,7 +99,9 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, that of the smallest id is a response and the others
     are revisits to it. A NULL payload is empty; a page without an id or address is written without that field, and one
-    without an id is a response. The number of shards follows the square root of the total size.
+    without an id is a response. Rows that repeat an id are records of their own. Other columns, whatever their names, play
+    no part. A payload has to fit into a worker's memory a few times. The number of shards follows the square root of the
+    total size.
     """
     spark = pages.sparkSession
     files, base = _file_system(folder)
@@ -112,9 +121,12 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     firsts = known.filter(F.col("size") >= least_bytes).groupBy("digest", "size").agg(F.min("page").alias("refers_to"))
     revisits = known.join(firsts, ["digest", "size"]).filter("refers_to < page").select("page", "digest", "refers_to").distinct()
-    rows = (pages.select(F.col(key).cast("long").alias("page"), F.col(url).alias("url"), F.col(payload).alias("html"), F.unhex(F.sha1(body)).alias("digest"))
-            .join(revisits, ["page", "digest"], "left").select(shard_of("page").alias("shard"), "page", "url", "html", "refers_to"))
-    (rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "page", "url", "html")
+    # What a page revisits travels beside the pages and sorts before its page, so that payloads are shuffled once.
+    revisits = revisits.select("page", F.col("digest").alias("same"), "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"))
+    rows = pages.select(F.col(key).cast("long").alias("page"), F.lit(None).cast("binary").alias("same"), F.lit(None).cast("long").alias("refers_to"),
+                        F.col(url).cast("string").alias("url"), F.col(payload).cast("string").alias("html"))
+    (rows.union(revisits).select(shard_of("page").alias("shard"), "*").repartitionById(shards, "shard")
+     .sortWithinPartitions("shard", "page", F.desc("same"), "url", "html")
      .mapInArrow(_writer(folder, file_bytes, date, level), MANIFEST).write.parquet(f"{folder}/manifest"))
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 

@@ -111,15 +111,25 @@ def test_packed_pieces_give_back_every_document(spark, odd_texts):
     docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string")
     pieces = written(packing.token_pieces(docs, vocabulary(), capacity=64, end=2), "test")
     rows = packing.pack(pieces, 64, ["doc_id", "piece"]).toPandas()
+    wanted = library_ids(odd_texts)
     for i, of in rows.sort_values("piece").groupby("doc_id"):
         ids = np.frombuffer(b"".join(of["tokens"]), "<u4").tolist()
-        assert ids == library_ids([odd_texts[i]])[0] + [2] and (of["length"].iloc[1:] == 64).all()
+        assert ids == wanted[i] + [2] and (of["length"].iloc[1:] == 64).all()
+        assert [zlib.crc32(t) for t in of["tokens"]] == of["ids_crc32"].tolist()
     ordered = rows.sort_values(["sequence_id", "offset"])
     ends = ordered.groupby("sequence_id")["length"].cumsum()
     assert (ends - ordered["length"] == ordered["offset"]).all() and ends.max() <= 64
     assert rows["sequence_id"].nunique() <= -(-rows["length"].sum() // 64) + 2
 
 
+def test_equal_rows_are_packed_each_for_itself(spark):
+    docs = spark.createDataFrame([(None, "", 1)] * 3000 + [(7, "a b c", 1)] * 50, "doc_id long, text string, offset int")
+    rows = packing.pack(written(packing.token_pieces(docs, vocabulary(), 64, 2, with_tokens=False), "test"), 64, ["doc_id", "piece"]).toPandas()
+    assert len(rows) == 3050 and not rows[["sequence_id", "offset"]].duplicated().any() and rows["sequence_id"].nunique() == 50
+    nothing = written(packing.token_pieces(docs.limit(0), vocabulary(), 64, 2), "test")
+    assert packing.pack(nothing, 64, ["doc_id"]).count() == 0
+
+
 def test_local_search_empties_bins_that_best_fit_leaves():
     lengths = np.array([6, 5, 5, 4, 4, 3, 3])
     bins = packing.improve([[0, 5], [1, 3], [2, 4], [6]], lengths, 10)
