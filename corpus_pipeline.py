@@ -6,7 +6,6 @@ Each stage works on all that the one before it kept; what it returns is written
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crease.llm.mixing import mixed_documents
 from crease.llm.near_copies import near_copy_groups
@@ -19,7 +18,8 @@ from crease.session import written
 
 def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that resemble those labelled as good."""
-    return resample(docs, spark.read.parquet(f"{folder}/labels.parquet")).filter("kept").select(*docs.columns)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return resample(docs, labels, names=("_importance", "_chosen")).filter("_chosen").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every piece of a document in sequences of at most 1,024 tokens."""
-    pieces = token_pieces(docs, vocabulary(), capacity=1024, end=2).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    pieces = token_pieces(docs, vocabulary(), capacity=1024, end=2, with_tokens=False)
     return pack(written(pieces, "packing"), 1024, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
