@@ -34,6 +34,7 @@ from crease.plans.cricket.schemas import (
     STANDINGS,
     TS,
 )
+from crease.sinks.catalog import described, publish_names
 from crease.sinks.store import TableStore
 
 PLAYERS_CURRENT = StructType(PROFILE_FIELDS.fields + [StructField("src_ts", TimestampType())])
@@ -44,6 +45,9 @@ PROGRESS_TABLE = "_flow_progress"
 CAPTURE_TABLES = ["match_info_cdc", "players_info_cdc", "deliveries_cdc"]
 MODEL_TABLES = ["team", "game", "person", "points_table_season", "season_top_three", "scorecard", "game_player"]
 LOAD_TABLES = ["deliveries", "match_info", "players_info"]
+#: The names by which SQL finds the tables, and the stored tables they lead to.
+PUBLISHED = ({f"raw.{name}": name for name in LOAD_TABLES + CAPTURE_TABLES}
+             | {f"modelled.{'season' if name == 'season_top_three' else name}": name for name in MODEL_TABLES})
 
 
 def run_players_upsert(store: TableStore, players_info: DataFrame, name: str = "players_current") -> str:
@@ -208,3 +212,14 @@ def refresh_all(spark: SparkSession, store: TableStore, sources: dict[str, Seque
     steps = [("load_all_sources", loads)] + model_steps(store, lambda n: store.read(n), aliases, run_ts, log)
     run_steps(steps, log, until, parallel)
     return summary(spark, store, LOAD_TABLES + CAPTURE_TABLES + MODEL_TABLES)
+
+
+def refresh_and_publish(spark: SparkSession, store: TableStore, sources: dict[str, Sequence[str]], load_times: dict[str, object],
+                        aliases: DataFrame, run_ts=None, run_id: str | None = None) -> DataFrame:
+    """Run the whole flow, then let the names of ``PUBLISHED`` lead to the tables it wrote; describes what they show.
+
+    The names change only after every step has finished, so a failed run leaves them on the tables of the run before.
+    """
+    refresh_all(spark, store, sources, load_times, aliases, run_ts, run_id)
+    publish_names(store, PUBLISHED)
+    return described(store, PUBLISHED)

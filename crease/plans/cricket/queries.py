@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.plans.cricket import capture, checks, current, estimates, models, roster, stats
+from crease.plans.cricket import capture, chase, checks, current, estimates, models, roster, stats
 from crease.session import fresh_dir
 from crease.sinks.store import TableStore
 
@@ -380,14 +380,31 @@ def player_season_figures(spark: SparkSession, folder: str) -> DataFrame:
     return current.player_season_figures(land.current_balls, land.match_cdc, land.resolved)
 
 
+def chase_win_probability(spark: SparkSession, folder: str, first_season: int = 2022) -> DataFrame:
+    """The chasing side's chance before every ball of the second innings of recent seasons, learned from earlier ones."""
+    land = Landing(spark, folder)
+    return chase.chase_win_probability(land.match_cdc, land.current_balls, first_season)
+
+
 # ----- flows ---------------------------------------------------------------------------------------
 def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Capture tables then the seven models, from the landing folder's published raw tables."""
+    return _build(spark, folder, _store(spark, "models"))
+
+
+def _build(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
     from crease.plans.cricket.flow import build_all_models as build
 
     land = Landing(spark, folder)
     raw = {"deliveries": land.deliveries, "match_info": land.match_info, "players_info": land.players_info}
-    return build(spark, _store(spark, "models"), raw, land.aliases)
+    return build(spark, store, raw, land.aliases)
+
+
+def model_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all tables, then count the rows that break their declared keys and relationships, and keep those rows."""
+    store = _store(spark, "model_tests")
+    _build(spark, folder, store)
+    return checks.run_model_tests(store)
 
 
 # ----- quarantines ---------------------------------------------------------------------------------
@@ -431,5 +448,5 @@ def approx_frequent_batters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "TableStore", "Landing", "annotations", "cached_property", "capture", "checks",
+    "DataFrame", "SparkSession", "TableStore", "Landing", "annotations", "cached_property", "capture", "chase", "checks",
     "current", "estimates", "models", "roster", "stats", "fresh_dir"}]

@@ -466,3 +466,26 @@ REFERENCE_SQL["league_table"] = with_ctes(["match_info_cdc"], f"""
       SELECT season, team, count(*), count(*) FILTER (WHERE winner = team), count(*) FILTER (WHERE winner IS NULL),
              2 * count(*) FILTER (WHERE winner = team) + count(*) FILTER (WHERE winner IS NULL) AS points, any_value(rate) AS rate
       FROM sides LEFT JOIN rates USING (season, team) GROUP BY season, team)""")
+
+
+def key_tests(table: str, column: str, rows: str) -> str:
+    return f"""SELECT 'not_null', '{table}', '{column}', count(*) FILTER (WHERE {column} IS NULL) FROM {rows} UNION ALL
+    SELECT 'unique', '{table}', '{column}', (SELECT count(*) FROM (SELECT {column} FROM {rows} WHERE {column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))"""
+
+
+def relationship_test(table: str, column: str, key: str, rows: str, parent_rows: str) -> str:
+    return f"SELECT 'relationship', '{table}', '{column}', count(*) FROM {rows} WHERE {column} NOT IN (SELECT {key} FROM {parent_rows} WHERE {key} IS NOT NULL)"
+
+
+REFERENCE_SQL["model_tests"] = with_ctes(
+    ["match_info_cdc", "players_info_cdc", "contents", "teams", "points", "scorecard", "game_player"],
+    f", balls AS (SELECT {md5_key(DELIVERY_COLS)} AS row_hash_id, match_id FROM contents), games AS (SELECT id AS match_id FROM match_info_cdc), "
+    "people AS (SELECT id AS person_id FROM players_info_cdc) " + " UNION ALL ".join([
+        key_tests("match_info_cdc", "id", "match_info_cdc"), key_tests("players_info_cdc", "id", "players_info_cdc"), key_tests("deliveries_cdc", "row_hash_id", "balls"),
+        key_tests("team", "team_name", "teams"), key_tests("game", "match_id", "games"), key_tests("person", "person_id", "people"),
+        relationship_test("deliveries_cdc", "match_id", "id", "balls", "match_info_cdc"),
+        relationship_test("scorecard", "match_id", "match_id", "scorecard", "games"),
+        relationship_test("scorecard", "batting_team", "team_name", "scorecard", "teams"),
+        relationship_test("points_table_season", "team_name", "team_name", "points", "teams"),
+        relationship_test("game_player", "team_name", "team_name", "game_player", "teams"),
+        relationship_test("game_player", "person_id", "person_id", "game_player", "people")]))

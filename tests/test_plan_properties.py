@@ -10,7 +10,7 @@ from tests.conftest import rows_of_spark
 # Jobs that write tables or iterate; every other job in the module is a single plan.
 WRITERS = {"match_info_cdc", "players_info_cdc", "deliveries_cdc", "team", "game", "person", "players_upsert_latest",
            "game_player", "game_player_appended", "deliveries_quarantine", "match_info_quarantine",
-           "players_info_quarantine", "build_all_models", "name_link_components"}
+           "players_info_quarantine", "build_all_models", "name_link_components", "model_tests"}
 REPORTS = sorted(n for n in queries.__all__ if n not in WRITERS)
 BAD = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"]
 
