@@ -30,13 +30,18 @@ from crease.plans.cricket.schemas import (
 )
 from crease.sinks.store import TableStore
 
+#: Captured balls of one match lie in one bucket.
+BALL_BUCKETS = ["match_id"]
 LANDING_SCHEMAS = {"deliveries": DELIVERIES, "match_info": MATCH_INFO}
 
 
 def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landing table stored as ``{folder}/{name}.parquet``, in its declared column order."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """A landing table stored as ``{folder}/{name}.parquet``, in its declared column order.
+
+    Tables without a declared order, such as profiles, also have the columns that only some of their files hold.
+    """
     schema = LANDING_SCHEMAS.get(name)
+    df = spark.read.option("mergeSchema", schema is None).parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
@@ -96,10 +101,19 @@ def run_players_info_cdc(store: TableStore, players_info: DataFrame, name: str =
 
 
 def run_deliveries_cdc(store: TableStore, deliveries: DataFrame, name: str = "deliveries_cdc",
-                       ignore_mark: bool = False) -> str:
-    """Append ball contents whose hash is not yet captured; corrected balls are new contents."""
+                       ignore_mark: bool = False) -> None:
+    """Append ball contents whose hash is not yet captured; corrected balls are new contents.
+
+    The table is kept in buckets by match, and a run compares its balls only with the buckets of the matches it brings.
+    Without new loads it writes nothing.
+    """
     pending, target = _pending(store, name, deliveries.select(*DELIVERY_COLUMNS, TS), DELIVERIES_CDC,
                                ignore_mark)
-    new = (first_landed_contents(pending, DELIVERY_COLUMNS, TS) if target is None
-           else cdc_new_by_content(pending, target, DELIVERY_COLUMNS, TS))
-    return store.append(new.select(*DELIVERIES_CDC.fieldNames()), name)
+    if target is None:
+        new = first_landed_contents(pending, DELIVERY_COLUMNS, TS)
+    else:
+        touched = store.touched_buckets(pending, name, BALL_BUCKETS)
+        if not touched:
+            return
+        new = cdc_new_by_content(pending, store.read(name, DELIVERIES_CDC, touched), DELIVERY_COLUMNS, TS)
+    store.add_to_buckets(new.select(*DELIVERIES_CDC.fieldNames()), name, BALL_BUCKETS)

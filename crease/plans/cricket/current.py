@@ -13,8 +13,10 @@ from crease.operators.relational import count_where
 from crease.plans.cricket import capture
 from crease.plans.cricket.schemas import DELIVERIES_CDC, MATCH_COLUMNS, PROFILE_COLUMNS, TS
 from crease.plans.cricket.stats import NOT_BOWLER_WICKETS, POSITION
+from crease.session import written
 from crease.sinks.store import TableStore
 
+HISTORY_KEY = ["person_id", "valid_from"]
 LEGAL = "wide_runs = 0 AND noball_runs = 0"
 
 
@@ -29,7 +31,7 @@ def run_current_deliveries(store: TableStore, captured: DataFrame, name: str = "
     target = store.read(name, DELIVERIES_CDC) if store.exists(name) else None
     pending = after_high_water_mark(captured, target, TS, TS)
     if target is None or not pending.isEmpty():
-        store.merge_upsert(current_deliveries(pending), name, POSITION)
+        store.merge_into_buckets(written(current_deliveries(pending), name), name, POSITION, capture.BALL_BUCKETS)
 
 
 def person_history(players_info: DataFrame) -> DataFrame:
@@ -38,14 +40,39 @@ def person_history(players_info: DataFrame) -> DataFrame:
     A version starts with the first load of an id and with each load whose profile differs from the one before it. Of an
     id's rows in one load, that with the largest ``row_index`` counts. Rows without an id have no history.
     """
+    return _versions(_profile_per_load(players_info))
+
+
+def _profile_per_load(players_info: DataFrame) -> DataFrame:
     in_load = Window.partitionBy("id", TS).orderBy(F.desc("row_index"), surrogate_key(PROFILE_COLUMNS))
-    in_time = Window.partitionBy("id").orderBy(TS)
-    profile = F.struct(*PROFILE_COLUMNS)
-    rows = players_info.filter("id IS NOT NULL").select(*PROFILE_COLUMNS, TS, F.row_number().over(in_load).alias("_nth")).filter("_nth = 1")
+    return players_info.filter("id IS NOT NULL").select(*PROFILE_COLUMNS, TS, F.row_number().over(in_load).alias("_nth")).filter("_nth = 1").drop("_nth")
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    in_time, profile = Window.partitionBy("id").orderBy(TS), F.struct(*PROFILE_COLUMNS)
     starts = rows.withColumn("_same", profile.eqNullSafe(F.lag(profile).over(in_time))).filter("NOT _same")
     return starts.select(F.col("id").alias("person_id"), *PROFILE_COLUMNS[1:], F.col(TS).alias("valid_from"), F.lead(TS).over(in_time).alias("valid_to"))
 
 
+def run_person_history(store: TableStore, players_info: DataFrame, name: str = "person_history") -> None:
+    """Add the versions of new loads to the stored history, and close the versions that they replace.
+
+    Only loads after the newest stored version are read, and only the buckets of people in them. Without a changed profile
+    nothing is written.
+    """
+    if not store.exists(name):
+        return store.merge_into_buckets(written(person_history(players_info), name), name, HISTORY_KEY, HISTORY_KEY[:1])
+    pending = _profile_per_load(after_high_water_mark(players_info, store.read(name), TS, "valid_from"))
+    people = pending.select(F.col("id").alias("person_id"))
+    current = store.read(name, buckets=store.touched_buckets(people, name, HISTORY_KEY[:1])).filter("valid_to IS NULL")
+    open_ = current.join(people, "person_id", "left_semi").withColumnsRenamed({"person_id": "id", "valid_from": TS})
+    versions = _versions(pending.unionByName(open_.select(*pending.columns)))
+    unchanged = current.select("person_id", "valid_from", F.lit(True).alias("_known"))
+    changed = written(versions.join(unchanged, HISTORY_KEY, "left").filter("_known IS NULL OR valid_to IS NOT NULL").drop("_known"), name)
+    if not changed.isEmpty():
+        store.merge_into_buckets(changed, name, HISTORY_KEY, HISTORY_KEY[:1])
+
+
 def _keyed_ledger(landed: DataFrame, columns: list[str], table: str) -> DataFrame:
     """Rows per load of a table captured by id: a content not in its id's first load is an edit that capture ignores."""
     contents = landed.groupBy(*columns, TS).agg(F.count(F.lit(1)).alias("n"))

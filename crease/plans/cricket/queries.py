@@ -358,7 +358,9 @@ def current_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_history(spark: SparkSession, folder: str) -> DataFrame:
-    return current.person_history(Landing(spark, folder).players_info)
+    store = _store(spark, "person_history")
+    current.run_person_history(store, Landing(spark, folder).players_info)
+    return store.read("person_history")
 
 
 def load_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,17 +54,6 @@ PLAYERS_INFO_CDC = StructType(PROFILE_FIELDS.fields + [StructField(TS, Timestamp
 
 DELIVERIES_CDC = StructType([StructField("row_hash_id", StringType())] + DELIVERIES.fields)
 
-# Statistics columns of a profile export, as exported, with their types. The BOWLING ones are
-# kept as text because they hold '-' for "not applicable".
-PROFILE_STATISTICS = [
-    ("BATTING_Tests_Mat", "double"), ("BATTING_T20s_Runs", "double"),
-    ("BOWLING_Tests_Balls", "string"), ("BOWLING_Tests_Econ", "string"), ("BOWLING_Tests_SR", "string"),
-    ("BOWLING_First-class_Balls", "string"), ("BOWLING_First-class_Runs", "string"),
-    ("BOWLING_First-class_Ave", "string"),
-    ("BOWLING_List A_Balls", "string"), ("BOWLING_List A_Runs", "string"), ("BOWLING_List A_Econ", "string"),
-    ("BOWLING_List A_SR", "string"),
-]
-
 # Statistics names a profile export forces to text (names absent from a file are ignored).
 PROFILE_TEXT_STATISTICS = [
     "BOWLING_Tests_Balls", "BOWLING_Tests_Econ", "BOWLING_Tests_SR",

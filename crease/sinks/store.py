@@ -9,19 +9,32 @@ possible on plain Parquet: the new version is written beside the one being read.
 An append is a folder of its own beside its version (``v000001-000001``, ...), with its own marker: a
 write stopped halfway adds nothing, and doing it again doubles nothing. Old versions and unfinished
 folders are kept; retention belongs to whoever owns the storage.
+
+A table can also be kept in buckets, by a hash of some columns. Each write is then a step folder
+(``s000002-add``, ``s000003-put``, ...) that holds only the buckets it touches: it adds rows to them
+or puts new contents in their place. A merge into a large table so reads and writes few buckets, and
+all of them change at once when the step is complete.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crease.operators.incremental import upsert_rows
 
 
+#: The folder of each bucket in a step is named after this column and the bucket's number.
+BUCKET = "bucket_no"
+
+
+def bucket_number(columns: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
 class TableStore:
     """Named Parquet tables under one root folder (any Hadoop-compatible file system)."""
 
@@ -56,16 +69,39 @@ class TableStore:
         versions = self._versions(name)
         return (versions[0] if versions else 0) + 1
 
-    def current_paths(self, name: str) -> list[str]:
-        return [f"{self.table_dir(name)}/{folder}" for folder in self._parts(name)]
+    def current_paths(self, name: str, buckets: Sequence[int] | None = None) -> list[str]:
+        """The folders that hold the table's rows now; of a table in buckets, those of some ``buckets`` only, if given."""
+        folders = self._bucket_folders(name, buckets) or self._parts(name)
+        return [f"{self.table_dir(name)}/{folder}" for folder in folders]
 
     def exists(self, name: str) -> bool:
-        return bool(self._parts(name))
+        return bool(self.current_paths(name))
+
+    def _steps(self, name: str) -> list[str]:
+        """Complete step folders of a table in buckets, oldest first."""
+        found = self._fs.globStatus(self._Path(f"{self.table_dir(name)}/s*/_SUCCESS")) or []
+        return sorted(st.getPath().getParent().getName() for st in found)
+
+    def _bucket_folders(self, name: str, buckets: Sequence[int] | None) -> list[str]:
+        steps = self._steps(name)
+        if not steps:
+            return []
+        found = self._fs.globStatus(self._Path(f"{self.table_dir(name)}/s*/{BUCKET}=*")) or []
+        held: dict[int, list[str]] = {}
+        for step, folder in sorted((st.getPath().getParent().getName(), st.getPath().getName()) for st in found):
+            number = int(folder.partition("=")[2])
+            if step in steps and (buckets is None or number in buckets):
+                held[number] = ([] if step.split("-")[1] == "put" else held.get(number, [])) + [f"{step}/{folder}"]
+        # The first step holds no rows, but the table's columns.
+        return [steps[0], *(folder for number in sorted(held) for folder in held[number])]
 
     # ----- reads --------------------------------------------------------------------------------
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The newest complete version with its appends; an empty frame of ``schema`` when the table is missing."""
-        paths = self.current_paths(name)
+    def read(self, name: str, schema: StructType | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The newest complete version with its appends; an empty frame of ``schema`` when the table is missing.
+
+        Of a table in buckets, only the given ``buckets`` are read, if any are given.
+        """
+        paths = self.current_paths(name, buckets)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
@@ -138,12 +174,53 @@ class TableStore:
         target = self.read(name)
         return self.overwrite(upsert_rows(target, batch.select(*target.columns), keys), name)
 
+    # ----- tables in buckets ----------------------------------------------------------------------
+    def touched_buckets(self, df: DataFrame, name: str, by: Sequence[str]) -> list[int]:
+        """Numbers of the buckets of an existing table that the rows of ``df`` belong to."""
+        number = bucket_number(by, self._bucket_count(name))
+        return sorted(r[0] for r in df.select(number).distinct().collect())
+
+    def _bucket_count(self, name: str) -> int:
+        return int(self._steps(name)[0].rpartition("-")[2])
+
+    def add_to_buckets(self, df: DataFrame, name: str, by: Sequence[str], label: str = "", buckets: int = 64) -> None:
+        """Add rows to a table in buckets, all at once, creating it on first use with that number of ``buckets``.
+
+        Rows with a ``label`` (letters and digits) that the table already holds are not added again.
+        """
+        if not (label and any(step.split("-")[2:] == [label] for step in self._steps(name))):
+            self._write_step(df, name, by, "add" + f"-{label}" * bool(label), buckets)
+
+    def merge_into_buckets(self, batch: DataFrame, name: str, keys: Sequence[str], by: Sequence[str], buckets: int = 64) -> None:
+        """As ``merge_upsert``, but reads and rewrites only the buckets that the batch touches.
+
+        ``by`` names the columns that decide the bucket; they must be among the ``keys``. The batch is computed twice, so it
+        should be cheap to read.
+        """
+        if self._steps(name):
+            target = self.read(name, buckets=self.touched_buckets(batch, name, by))
+            batch = upsert_rows(target, batch.select(*target.columns), keys)
+        self._write_step(batch, name, by, "put", buckets)
+
+    def _write_step(self, df: DataFrame, name: str, by: Sequence[str], kind: str, buckets: int) -> None:
+        def next_step(ending: str) -> str:
+            begun = self._fs.globStatus(self._Path(f"{self.table_dir(name)}/s*")) or []
+            return f"{self.table_dir(name)}/s{max([int(st.getPath().getName()[1:7]) for st in begun], default=0) + 1:06d}-{ending}"
+
+        if not self._steps(name):
+            self.spark.createDataFrame([], df.schema).write.parquet(next_step(f"columns-{buckets}"))
+        # Large buckets are split over tasks and small ones joined, by their measured sizes.
+        dealt = df.withColumn(BUCKET, bucket_number(by, self._bucket_count(name))).hint("rebalance", F.col(BUCKET))
+        dealt.write.partitionBy(BUCKET).parquet(next_step(kind))
+
+    # ----- publishing -----------------------------------------------------------------------------
     def publish_by_name(self, stage: str, name: str, columns: Sequence[str]) -> str:
         """Replace ``name``'s rows with the staged rows, matching columns by name (ignoring case).
 
-        When the staged columns already are ``columns`` in order, the staged version folder is
-        renamed into place as the table's next version (one metadata operation on file systems
-        with atomic rename); otherwise the rows are rewritten with their columns matched by name.
+        When the staged columns already are ``columns`` in order and one folder holds all staged
+        rows (an append to an emptied stage), that folder is renamed into place as the table's next
+        version: one metadata operation on file systems with atomic rename, which leaves the stage
+        empty. Otherwise the rows are rewritten with their columns matched by name.
         """
         staged = self.read(stage)
         by_lower = {c.lower(): c for c in staged.columns}
@@ -151,6 +228,8 @@ class TableStore:
         if missing:
             raise ValueError(f"stage {stage!r} lacks columns {missing}")
         paths = self.current_paths(stage)
+        if len(paths) == 2 and self.spark.read.parquet(paths[0]).isEmpty():
+            paths = paths[1:]
         if list(staged.columns) == list(columns) and len(paths) == 1 and self._fs.getScheme() in ("file", "hdfs"):
             source = self._Path(paths[0])
             target = self._Path(f"{self.table_dir(name)}/v{self._next_version(name):06d}")
