@@ -12,6 +12,7 @@ from crease.operators.incremental import after_high_water_mark, latest_by_key
 from crease.operators.relational import count_where
 from crease.plans.cricket import capture
 from crease.plans.cricket.schemas import DELIVERIES_CDC, MATCH_COLUMNS, PROFILE_COLUMNS, TS
+from crease.plans.cricket.models import points_table_season
 from crease.plans.cricket.stats import NOT_BOWLER_WICKETS, POSITION
 from crease.session import written
 from crease.sinks.store import TableStore
@@ -145,11 +146,46 @@ def league_table(match_cdc: DataFrame, balls: DataFrame) -> DataFrame:
     return teams.select("season", "team_name", "played", "won", "no_winner", "points", "net_run_rate", F.row_number().over(order).alias("rnk"))
 
 
+def credited_people(resolved: DataFrame) -> DataFrame:
+    """(team, name, person_id) of the names that lead to exactly one person."""
+    return (resolved.groupBy(F.col("team_name").alias("team"), F.col("player_name").alias("name"))
+            .agg(F.min("person_id").alias("person_id"), F.max("person_id").alias("_other")).filter("person_id = _other").drop("_other"))
+
+
+def batter_against_bowler(balls: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Balls, runs and dismissals of every batter against every bowler; names without a single person share a NULL one."""
+    wicket = F.col("dismissal_kind").isNotNull() & ~F.col("dismissal_kind").isin(*NOT_BOWLER_WICKETS)
+    figures = ["balls_faced", "runs", "dismissals"]
+    sums = [F.sum(f).alias(f) for f in figures]
+    rows = balls.groupBy("batting_team", "batsman", "bowling_team", "bowler").agg(
+        count_where(F.col("wide_runs") == 0).alias("balls_faced"), F.sum("batsman_runs").alias("runs"), count_where(wicket).alias("dismissals"))
+    for team, name, person in (("batting_team", "batsman", "batter_id"), ("bowling_team", "bowler", "bowler_id")):
+        people = credited_people(resolved).select(F.col("team").alias("_team"), F.col("name").alias("_name"), F.col("person_id").alias(person))
+        rows = rows.join(people, (F.col(team) == F.col("_team")) & (remove_marker(name) == F.col("_name")), "left").drop("_team", "_name")
+    return rows.groupBy("batter_id", "bowler_id").agg(*sums)
+
+
+def restated_standings(match_info: DataFrame) -> DataFrame:
+    """The published standings beside those made from every match's current document, for each season and team in either.
+
+    Of an id's rows in its latest load the smallest counts. Rows without an id count as they were captured.
+    """
+    captured = capture.match_info_captured(match_info)
+    nth = F.row_number().over(Window.partitionBy("id").orderBy(*[F.asc_nulls_last(c) for c in MATCH_COLUMNS]))
+    newest = latest_by_key(match_info.filter("id IS NOT NULL").select(*MATCH_COLUMNS, TS), ["id"], TS).withColumn("_nth", nth).filter("_nth = 1").drop("_nth")
+    sides = []
+    for name, matches in (("published", captured), ("restated", newest.unionByName(captured.filter("id IS NULL")))):
+        points = {"published": (F.lit(0), F.lit(None)), "restated": (F.lit(0), F.lit(None)), name: (F.col("total_points"), F.col("rnk"))}
+        sides.append(points_table_season(matches).select("season", "team_name", *[c.cast(t).alias(f"{n}_{k}") for n, both in points.items()
+                                                                                   for c, k, t in zip(both, ("points", "rnk"), ("long", "int"))]))
+    return sides[0].unionByName(sides[1]).groupBy("season", "team_name").agg(
+        *[F.max(c).alias(c) for c in ("published_points", "restated_points", "published_rnk", "restated_rnk")])
+
+
 def player_season_figures(balls: DataFrame, match_cdc: DataFrame, resolved: DataFrame) -> DataFrame:
     """Batting and bowling figures per season and person; names that don't lead to exactly one person share a NULL one."""
     seasons = match_cdc.filter("id IS NOT NULL").groupBy(F.col("id").alias("match_id")).agg(F.min("season").alias("season"))
-    people = (resolved.groupBy(F.col("team_name").alias("team"), F.col("player_name").alias("name"))
-              .agg(F.min("person_id").alias("person_id"), F.max("person_id").alias("_other")).filter("person_id = _other").drop("_other"))
+    people = credited_people(resolved)
     figures = ["runs", "balls_faced", "outs", "legal_balls", "runs_conceded", "wickets"]
 
     def credit(team: str, name: str, **counts):

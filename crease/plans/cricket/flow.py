@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from crease.operators.incremental import after_high_water_mark, latest_by_key
+from crease.operators.quality import compare_rows
 from crease.plans.cricket import capture, models, roster
 from crease.plans.cricket.loads import load_all_sources, summary
 from crease.plans.cricket.schemas import (
@@ -223,3 +224,23 @@ def refresh_and_publish(spark: SparkSession, store: TableStore, sources: dict[st
     refresh_all(spark, store, sources, load_times, aliases, run_ts, run_id)
     publish_names(store, PUBLISHED)
     return described(store, PUBLISHED)
+
+
+def compare_builds(before: TableStore, after: TableStore, report: TableStore) -> DataFrame:
+    """Row counts of all tables in two builds, and how many rows are equal, removed and added.
+
+    Times of loads and runs play no part. The removed and added rows of each table are kept as ``changed_<table>`` in the
+    store ``report``.
+    """
+    def compare(name: str) -> tuple:
+        rows = compare_rows(before.read(name), after.read(name), [TS, "src_ts"])
+        report.rebuild(rows, f"compared_{name}")
+        rows = report.read(f"compared_{name}")
+        report.rebuild(rows.filter("change != 'equal'"), f"changed_{name}")
+        n = {r.change: r.n for r in rows.groupBy("change").agg(F.sum("n").alias("n")).collect()}
+        equal, removed, added = (n.get(change, 0) for change in ("equal", "removed", "added"))
+        return name, equal + removed, equal + added, equal, removed, added
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(compare, LOAD_TABLES + CAPTURE_TABLES + MODEL_TABLES))
+    return before.spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long, rows_equal long, rows_removed long, rows_added long")

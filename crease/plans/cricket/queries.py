@@ -382,6 +382,15 @@ def player_season_figures(spark: SparkSession, folder: str) -> DataFrame:
     return current.player_season_figures(land.current_balls, land.match_cdc, land.resolved)
 
 
+def batter_against_bowler(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landing(spark, folder)
+    return current.batter_against_bowler(land.current_balls, land.resolved)
+
+
+def restated_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return current.restated_standings(Landing(spark, folder).match_info)
+
+
 def chase_win_probability(spark: SparkSession, folder: str, first_season: int = 2022) -> DataFrame:
     """The chasing side's chance before every ball of the second innings of recent seasons, learned from earlier ones."""
     land = Landing(spark, folder)

@@ -489,3 +489,20 @@ REFERENCE_SQL["model_tests"] = with_ctes(
         relationship_test("points_table_season", "team_name", "team_name", "points", "teams"),
         relationship_test("game_player", "team_name", "team_name", "game_player", "teams"),
         relationship_test("game_player", "person_id", "person_id", "game_player", "people")]))
+
+REFERENCE_SQL["batter_against_bowler"] = with_ctes(["resolved"], f"""
+    , {CURRENT}, people AS (SELECT team_name, player_name, any_value(person_id) AS id FROM resolved GROUP BY ALL HAVING count(DISTINCT person_id) = 1)
+    SELECT a.id, b.id, count(*) FILTER (WHERE wide_runs = 0), sum(batsman_runs),
+           count(*) FILTER (WHERE dismissal_kind NOT IN ('', 'run out', 'retired hurt', 'obstructing the field'))
+    FROM current_balls LEFT JOIN people a ON a.team_name = batting_team AND a.player_name = trim(replace(batsman, '(sub)', ''), ' ')
+    LEFT JOIN people b ON b.team_name = bowling_team AND b.player_name = trim(replace(bowler, '(sub)', ''), ' ') GROUP BY 1, 2""")
+
+REFERENCE_SQL["restated_standings"] = with_ctes(["points"], f"""
+    , documents AS (
+      SELECT season, winner FROM (SELECT * FROM match_info WHERE id IS NOT NULL QUALIFY elt_update_ts = max(elt_update_ts) OVER (PARTITION BY id))
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY {", ".join(c + " NULLS LAST" for c in MATCH_COLS.split(", "))}) = 1
+      UNION ALL SELECT season, winner FROM match_info_cdc WHERE id IS NULL),
+    restated AS (SELECT season, winner AS team_name, 2 * count(*) AS total_points,
+                        row_number() OVER (PARTITION BY season ORDER BY count(*) DESC, winner NULLS LAST) AS rnk FROM documents GROUP BY season, winner)
+    SELECT coalesce(p.season, r.season), coalesce(p.team_name, r.team_name), coalesce(p.total_points, 0), coalesce(r.total_points, 0), p.rnk, r.rnk
+    FROM points p FULL JOIN restated r ON p.season IS NOT DISTINCT FROM r.season AND p.team_name IS NOT DISTINCT FROM r.team_name""")
