@@ -1,8 +1,8 @@
 """Live reports over landed loads read as a stream, kept current in sink tables.
 
 - Innings totals: distinct ball contents (state keeps the hashes seen) aggregated per innings,
-  emitted in update mode; each micro-batch appends its changed rows and readers take the newest
-  row per key (merge on read), so a micro-batch never rewrites the sink.
+  emitted in update mode; each micro-batch puts its changed rows in place of the older ones, in
+  the few buckets of the sink that its matches belong to.
 - Season standings: each match id counted from its first load only. Capture and points are
   applied per micro-batch and tagged with the batch id inside the published version, so a
   replayed micro-batch is recognised and never counted twice.
@@ -13,11 +13,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.keys import surrogate_key
-from crease.operators.incremental import first_landed_by_key, latest_by_key, max_or_default, unseen_rows
+from crease.operators.incremental import first_landed_by_key, max_or_default, unseen_rows
+from crease.session import written
 from crease.sinks.store import TableStore
 
 TS = "elt_update_ts"
@@ -33,30 +36,17 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
-def append_changes(store: TableStore, name: str):
-    """A ``foreachBatch`` function appending the micro-batch's changed rows, tagged with its id.
+def update_rows(store: TableStore, name: str, keys: Sequence[str], by: Sequence[str]):
+    """A ``foreachBatch`` function putting the micro-batch's rows in the place of those with the same keys.
 
-    Each micro-batch writes only what changed (update mode emits changed keys), so its cost does
-    not grow with the sink. A replayed micro-batch finds its id already written and adds nothing.
+    The sink is kept in buckets by some of the keys, and only those that the batch touches are read and rewritten. A
+    replayed micro-batch puts the same rows there again.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        if store.exists(name) and store.read(name).filter(F.col(BATCH_COL) == batch_id).limit(1).count() > 0:
-            return
-        store.append(batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), name)
+        store.merge_into_buckets(written(batch, name), name, keys, by)
     return process
 
 
-def current_rows(store: TableStore, name: str, keys: list[str]) -> DataFrame:
-    """The sink as of its latest micro-batch: per key, the row written by the newest batch."""
-    return latest_by_key(store.read(name), keys, BATCH_COL).drop(BATCH_COL)
-
-
-def compact_changes(store: TableStore, name: str, keys: list[str]) -> str:
-    """Rewrite the change rows as one version holding only each key's current row."""
-    latest = latest_by_key(store.read(name), keys, BATCH_COL)
-    return store.overwrite(latest, name)
-
-
 def use_disk_state(spark) -> None:
     """Keep streaming state in RocksDB on local disk (with checkpointed changelogs), not in the heap.
 
@@ -72,13 +62,12 @@ def use_disk_state(spark) -> None:
 
 def start_keyed_sink(view: DataFrame, store: TableStore, name: str, keys: list[str], checkpoint: str,
                      available_now: bool = True):
-    """Run a stateful streaming view in update mode, appending each micro-batch's changed rows.
+    """Run a stateful streaming view in update mode; the stored table always holds each key's newest row.
 
-    Read the sink with ``current_rows`` (per key, the newest batch's row); ``compact_changes``
-    folds the change rows into one version when the table has grown long.
+    The first key decides the bucket of a row.
     """
     use_disk_state(view.sparkSession)
-    writer = (view.writeStream.outputMode("update").foreachBatch(append_changes(store, name))
+    writer = (view.writeStream.outputMode("update").foreachBatch(update_rows(store, name, keys, keys[:1]))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -134,10 +123,8 @@ DAY_MICROS = 24 * 3600 * 1_000_000
 
 def count_landings(store: TableStore, name: str):
     """A ``foreachBatch`` function appending the micro-batch's rows per match and load time."""
-    write = append_changes(store, name)
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        write(batch.groupBy("match_id", TS).agg(F.count(F.lit(1)).alias("rows")), batch_id)
+        store.append(batch.groupBy("match_id", TS).agg(F.count(F.lit(1)).alias("rows")), name, f"batch{batch_id}")
     return process
 
 

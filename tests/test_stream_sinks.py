@@ -1,4 +1,4 @@
-"""The change-row sink of keyed streams: replays add nothing, readers see the newest row per key."""
+"""The sinks of live reports: replays change nothing, and each key has its newest row."""
 
 from __future__ import annotations
 
@@ -11,20 +11,15 @@ from crease.streaming import live
 from crease.streaming.capture import capture_keys_batch
 
 
-def test_change_rows_replay_read_and_compact(spark):
+def test_rows_are_updated_in_place_and_replays_change_nothing(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    write = live.append_changes(store, "sink")
-    schema = "k bigint, v bigint"
-    write(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
-    write(spark.createDataFrame([(1, 11)], schema), 1)
-    write(spark.createDataFrame([(1, 11)], schema), 1)  # a replay of batch 1
-    write(spark.createDataFrame([(3, 30), (2, 21)], schema), 2)
-    expected = [(1, 11), (2, 21), (3, 30)]
-    assert sorted(map(tuple, live.current_rows(store, "sink", ["k"]).collect())) == expected
-    assert store.read("sink").count() == 5
-    live.compact_changes(store, "sink", ["k"])
-    assert store.read("sink").count() == 3
-    assert sorted(map(tuple, live.current_rows(store, "sink", ["k"]).collect())) == expected
+    write = live.update_rows(store, "sink", ["k", "part"], ["k"])
+    schema = "k bigint, part string, v bigint"
+    write(spark.createDataFrame([(1, "a", 10), (2, None, 20)], schema), 0)
+    write(spark.createDataFrame([(1, "a", 11)], schema), 1)
+    write(spark.createDataFrame([(1, "a", 11)], schema), 1)  # a replay of batch 1
+    write(spark.createDataFrame([(3, "a", 30), (2, None, 21), (1, "b", 5)], schema), 2)
+    assert sorted(map(tuple, store.read("sink").collect())) == [(1, "a", 11), (1, "b", 5), (2, None, 21), (3, "a", 30)]
 
 
 def landed(spark, rows):
