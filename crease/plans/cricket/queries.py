@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.plans.cricket import capture, chase, checks, current, estimates, models, roster, stats
+from crease.plans.cricket import capture, chase, checks, current, estimates, likely, models, roster, stats
 from crease.session import fresh_dir
 from crease.sinks.store import TableStore
 
@@ -349,6 +349,12 @@ def name_link_components(spark: SparkSession, folder: str) -> DataFrame:
     return roster.name_link_components(land.mentions, land.exact, land.phonetic)
 
 
+def likely_person(spark: SparkSession, folder: str) -> DataFrame:
+    """The most likely person behind every name of the feed, with its probability."""
+    land = Landing(spark, folder)
+    return likely.likely_person(land.mentions, land.players_cdc, land.candidates)
+
+
 # ----- tables that follow edits --------------------------------------------------------------------
 def current_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, "current_deliveries")
@@ -460,4 +466,4 @@ def approx_frequent_batters(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "TableStore", "Landing", "annotations", "cached_property", "capture", "chase", "checks",
-    "current", "estimates", "models", "roster", "stats", "fresh_dir"}]
+    "current", "estimates", "likely", "models", "roster", "stats", "fresh_dir"}]
