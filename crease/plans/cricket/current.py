@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from crease.functions.keys import surrogate_key
 from crease.functions.text import remove_marker
+from crease.operators.effects import two_way_effects
 from crease.operators.incremental import after_high_water_mark, latest_by_key
 from crease.operators.relational import count_where
 from crease.plans.cricket import capture
@@ -165,6 +166,18 @@ def batter_against_bowler(balls: DataFrame, resolved: DataFrame) -> DataFrame:
     return rows.groupBy("batter_id", "bowler_id").agg(*sums)
 
 
+def adjusted_player_ratings(balls: DataFrame, resolved: DataFrame, penalty: float = 100) -> DataFrame:
+    """Runs per ball of every batter and bowler, as they are and adjusted for the opponents whom they faced.
+
+    A batter's and a bowler's effect are added to the mean of all balls but wides. ``penalty`` draws the effects of
+    people with few balls towards none.
+    """
+    pairs = batter_against_bowler(balls.filter("wide_runs = 0"), resolved)
+    rated = two_way_effects(pairs.select(F.col("batter_id").alias("first"), F.col("bowler_id").alias("second"), F.col("balls_faced").alias("n"), F.col("runs").alias("total")), penalty)
+    return rated.select(F.when(F.col("side") == 0, "BATSMAN").otherwise("BOWLER").alias("role"), F.col("id").alias("person_id"), F.col("n").alias("balls"),
+                        (F.col("total") / F.col("n")).alias("runs_per_ball"), (F.col("mean") + F.col("effect")).alias("adjusted_runs_per_ball"))
+
+
 def restated_standings(match_info: DataFrame) -> DataFrame:
     """The published standings beside those made from every match's current document, for each season and team in either.
 

@@ -393,6 +393,12 @@ def batter_against_bowler(spark: SparkSession, folder: str) -> DataFrame:
     return current.batter_against_bowler(land.current_balls, land.resolved)
 
 
+def adjusted_player_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs per ball of every batter and bowler, adjusted for their opponents."""
+    land = Landing(spark, folder)
+    return current.adjusted_player_ratings(land.current_balls, land.resolved)
+
+
 def restated_standings(spark: SparkSession, folder: str) -> DataFrame:
     return current.restated_standings(Landing(spark, folder).match_info)
 
