@@ -2,8 +2,9 @@
 
 Some vectors serve as pivots. Each vector is described by its nearest pivots in order, and entered in the list of each
 of them. Two vectors of a list that share enough pivots are compared in double precision. A pair that shares several
-lists is counted in the list of its first common pivot only. Lists are compared in tiles of bounded size, and a tile
-returns counts and a spanning forest of its links, not the links themselves.
+lists is counted in the list of its first common pivot only. Crowded lists are split by a further pivot, so that the
+copies of a vector don't grow with the table. Lists are compared in tiles of bounded size, and a tile returns counts
+and a spanning forest of its links, not the links themselves.
 """
 
 from __future__ import annotations
@@ -63,24 +64,53 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 def _compare(least: float, shared: int):
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("id", ignore_index=True)
-        x, pivot = matrix(tile["vector"]), tile["pivot"].iloc[0]
-        x = x / np.linalg.norm(x, axis=1)[:, None]
+        pivot, further = tile["pivot"].iloc[0], tile["further"].iloc[0]
         described = np.stack(tile["pivots"])
         names, column = np.unique(described, return_inverse=True)
         held = np.zeros((len(tile), len(names)), np.float32)
         held[np.arange(len(tile))[:, None], column.reshape(described.shape)] = 1
-        earlier = held[:, names < pivot]
-        linked = (held @ held.T >= min(shared, described.shape[1])) & (earlier @ earlier.T == 0) & (x @ x.T >= least)
+        earlier = held[:, (names < max(pivot, further)) & (names != pivot)]
+        linked = (held @ held.T >= min(shared, described.shape[1])) & (earlier @ earlier.T == 0)
         np.fill_diagonal(linked, False)
         if (tile["first"] != tile["second"]).iloc[0]:
             block = tile["block"].to_numpy()
             linked &= block[:, None] != block
+        met = linked.any(axis=1)
+        if not met.any():
+            return pd.DataFrame({"id": [], "links": [], "root": []})
+        tile, linked = tile[met], linked[np.ix_(met, met)]
+        x = matrix(tile["vector"])
+        x = x / np.linalg.norm(x, axis=1)[:, None]
+        linked &= x @ x.T >= least
         some = linked.any(axis=1)
         ids = tile["id"].to_numpy()
         return pd.DataFrame({"id": ids, "links": linked @ tile["copies"].to_numpy(), "root": ids[_roots(linked)]})[some]
     return compare
 
 
+def _places(described: DataFrame, shared: int) -> DataFrame:
+    """The lists in which each vector is compared, as (pivot, further, blocks), found from the pivots alone.
+
+    A crowded list is split by a further pivot where that leaves fewer vectors to copy: pairs must share two pivots
+    anyway, and meet under the first two that they share. ``further`` is -1 for whole lists. Lists of one are left out.
+    """
+    one = ["label", "length", "pivot"]
+    entries = described.select("id", "label", "length", "pivots", F.explode("pivots").alias("pivot"))
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    later = F.explode(F.filter("pivots", lambda p: p > F.col("pivot"))).alias("further")
+    lists = written(entries.groupBy(*one).agg(F.count("*").alias("size")).filter("size > 1").withColumn("blocks", blocks("size")), "near-vectors")
+    crowded = lists.filter((F.col("blocks") > 2) & F.lit(shared >= 2))
+    parts = written(entries.filter(F.size("pivots") > 1).join(crowded.select(*one), one).select(*one, later).groupBy(*one, "further")
+                    .agg(F.count("*").alias("size")).withColumn("parts", blocks("size")), "near-vectors")
+    split = (parts.groupBy(*one).agg(F.sum(F.expr("size * parts")).alias("cost")).join(crowded, one)
+             .filter(F.expr("cost < size * blocks")).select(*one, F.lit(True).alias("split")))
+    placed = entries.join(lists.join(split, one, "left"), one)
+    whole = placed.filter("split IS NULL").select("id", *one, "pivots", F.lit(-1).alias("further"), "blocks")
+    finer = (placed.filter("split").select("id", *one, "pivots", later)
+             .join(parts.filter("size > 1").select(*one, "further", F.col("parts").alias("blocks")), [*one, "further"]).select(*whole.columns))
+    return whole.unionByName(finer).groupBy("id", "label", "length", "pivots").agg(F.collect_set(F.struct("pivot", "further", "blocks")).alias("places"))
+
+
 def near_vector_groups(vectors: DataFrame, least: float, key: str = "vec_id", vector: str = "embedding", label: str = "label",
                        depth: int = 12, shared: int = 2, most_pivots: int = 4096) -> DataFrame:
     """One row for each vector: its key, ``n_links``, ``component_id`` and ``kept``.
@@ -108,13 +138,11 @@ def near_vector_groups(vectors: DataFrame, least: float, key: str = "vec_id", ve
 
     described = written(copies.mapInPandas(
         _describe(pivots, depth), copies.schema.simpleString()[7:-1].replace(":", " ") + ", pivots array<int>"), "near-vectors")
-    entries = described.withColumn("pivot", F.explode("pivots"))
-    sizes = entries.groupBy("label", "length", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).withColumnsRenamed({"label": "_l", "length": "_n", "pivot": "_p"})
-    placed = entries.join(sizes, (F.col("label") == F.col("_l")) & (F.col("length") == F.col("_n")) & (F.col("pivot") == F.col("_p")))
+    placed = described.join(_places(described, shared), ["id", "label", "length", "pivots"]).select(*described.columns, F.inline("places"))
     tiles = (placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "label", "length", "vector", "copies", "pivots", "pivot", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
-    links = written(tiles.groupBy("label", "length", "pivot", "first", "second").applyInPandas(_compare(least, shared), "id long, links long, root long"), "near-vectors")
+             .select("id", "label", "length", "vector", "copies", "pivots", "pivot", "further", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
+    links = written(tiles.groupBy("label", "length", "pivot", "further", "first", "second").applyInPandas(_compare(least, shared), "id long, links long, root long"), "near-vectors")
     groups = connected_components(links.select("id", "root"), "id", "root")
 
     firsts = (copies.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -144,6 +144,27 @@ def test_near_vectors_of_a_large_dense_group(spark):
     assert linked.sum() > 4_000_000 and (links <= linked).all() and links.sum() >= 0.99 * linked.sum()
 
 
+def test_near_vectors_of_split_lists(spark, monkeypatch):
+    from crease.llm import near_vectors
+
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(400, 24))
+    points = np.repeat(centres, 5, axis=0) + rng.normal(size=(2000, 24)) * 0.12
+    df = spark.createDataFrame([(i, p.tolist(), f"l{i % 5 // 4}") for i, p in enumerate(points)], "vec_id long, embedding array<double>, label string")
+    found = lambda: {r.vec_id: (r.n_links, r.component_id) for r in near_vector_groups(df, least=0.98).collect()}
+    whole = found()
+    furthers, places = [], near_vectors._places
+
+    def watched(*a):
+        out = places(*a)
+        furthers.append(out.selectExpr("inline(places)").filter("further >= 0").count())
+        return out
+
+    monkeypatch.setattr(near_vectors, "BLOCK", 20)
+    monkeypatch.setattr(near_vectors, "_places", watched)
+    assert found() == whole and furthers[0] > 0 and sum(n for n, _ in whole.values()) > 2000
+
+
 def test_near_vectors_of_rare_lengths(spark):
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(size=8).tolist(), 1) for i in range(1500)]
