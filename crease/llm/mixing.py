@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from crease.llm.tables import with_running_total
 from crease.session import written
 
+#: Groups of shards, and so tasks that draw slots, at most.
+GROUPS = 4096
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -42,7 +45,7 @@ def share_out(sizes: np.ndarray, weights: np.ndarray, total: float, most: float)
     return targets
 
 
-def draw_counts(quotas: np.ndarray, slots: int, seed: int) -> np.ndarray:
+def draw_counts(quotas: np.ndarray, slots: int, seed: int | tuple[int, ...]) -> np.ndarray:
     """Slots of each source in each shard of ``slots`` slots: multinomial draws, evened out to sum to the quotas.
 
     Single draws stray from the quotas; each shard hands a small part of that difference back.
@@ -83,15 +86,19 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return out.astype(np.int64)
 
 
-def _slots(blocks: np.ndarray, seed: int):
+def _slots(blocks: np.ndarray, shard_slots: int, seed: int):
     def slots(batches):
         for pdf in batches:
-            for shard, source, first, count, place in zip(pdf["shard"], pdf["source_no"], pdf["first"], pdf["count"], pdf["place"]):
-                for a in range(0, count, 1 << 16):
-                    turn = np.arange(first + a, first + min(count, a + (1 << 16)))
-                    size = np.full(len(turn), blocks[source])
-                    yield pd.DataFrame({"shard": shard, "slot": place + turn - first, "source_no": source, "pass": turn // size,
-                                        "block": permuted(turn % size, size, seed * 1_000_003 + source * 65_537 + turn // size)})
+            for group, shard, quotas, taken in zip(pdf["group"], pdf["shard"], pdf["quotas"], pdf["taken"]):
+                counts = draw_counts(np.asarray(quotas), shard_slots, (seed, group))
+                firsts, places = np.asarray(taken) + np.cumsum(counts, axis=0) - counts, np.cumsum(counts, axis=1) - counts
+                for row, source in zip(*np.nonzero(counts)):
+                    first, count, place = firsts[row, source], counts[row, source], places[row, source]
+                    for a in range(0, count, 1 << 16):
+                        turn = np.arange(first + a, first + min(count, a + (1 << 16)))
+                        size = np.full(len(turn), blocks[source])
+                        yield pd.DataFrame({"shard": shard + row, "slot": place + turn - first, "source_no": source, "pass": turn // size,
+                                            "block": permuted(turn % size, size, seed * 1_000_003 + source * 65_537 + turn // size)})
     return slots
 
 
@@ -125,13 +132,13 @@ def mix_sources(sized: DataFrame, weights, share: float = 1.5, most: float = 2.0
     sizes = plan["size"].to_numpy(np.int64)
     blocks = -(-sizes // block_words)
     quotas = np.minimum(np.round(plan["target"].to_numpy() / np.maximum(sizes, 1) * blocks), np.floor(most * blocks)).astype(np.int64)
-    counts = draw_counts(quotas, shard_slots, seed)
-    firsts, places = np.cumsum(counts, axis=0) - counts, np.cumsum(counts, axis=1) - counts
-    shard, source = np.nonzero(counts)
-    draws = spark.createDataFrame(pd.DataFrame({"shard": shard, "source_no": source, "first": firsts[shard, source], "count": counts[shard, source],
-                                                "place": places[shard, source]}), "shard long, source_no int, first long, count long, place long")
-    slots = (draws.repartition(max(1, len(counts)), "shard", "source_no")
-             .mapInPandas(_slots(blocks, seed), "shard long, slot long, source_no int, pass long, block long"))
+    # The driver draws for groups of shards, of which there are at most GROUPS; each task draws for the shards of its group.
+    together = max(1, -(-int(quotas.sum()) // (shard_slots * GROUPS)))
+    counts = draw_counts(quotas, shard_slots * together, seed)
+    draws = spark.createDataFrame([(i, i * together, row, taken) for i, (row, taken) in enumerate(zip(counts.tolist(), (np.cumsum(counts, axis=0) - counts).tolist()))],
+                                  "group long, shard long, quotas array<long>, taken array<long>")
+    slots = (draws.repartition(max(1, len(counts)))
+             .mapInPandas(_slots(blocks, shard_slots, seed), "shard long, slot long, source_no int, pass long, block long"))
 
     names = spark.createDataFrame([(s if isinstance(s, str) else None, i) for i, s in enumerate(plan["source"])], "name string, source_no int")
     placed = with_running_total(sized.filter("size > 0").join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name"))),

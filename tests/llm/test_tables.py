@@ -49,6 +49,21 @@ def test_mix_comes_near_its_targets(spark):
     assert rows.sort_values(order, ignore_index=True).equals(again.sort_values(order, ignore_index=True))
 
 
+def test_mix_drawn_for_groups_of_shards(spark, monkeypatch):
+    rows = [(i, "word " * (20 + i % 50), "ab"[i % 3 == 0]) for i in range(300)]
+    sized = mixing.sized_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    slots = lambda: mixing.mix_sources(sized, (5, 2), block_words=16, shard_slots=50)[0].select("shard", "slot", "source_no", "pass", "block").distinct().toPandas()
+    alone = slots()
+    monkeypatch.setattr(mixing, "GROUPS", 3)
+    grouped = slots()
+    assert alone["shard"].nunique() == grouped["shard"].nunique() > 6
+    for mix in (alone, grouped):
+        assert not mix.duplicated(["shard", "slot"]).any() and not mix.duplicated(["source_no", "pass", "block"]).any()
+        assert (mix.groupby("shard").size().iloc[:-1] == 50).all() and mix["slot"].max() == 49
+    taken = lambda mix: sorted(zip(mix["source_no"], mix["pass"], mix["block"]))
+    assert taken(alone) == taken(grouped)
+
+
 def test_mixed_documents_keep_columns_and_words(spark):
     docs = spark.createDataFrame([(i, "  ".join(f"{i}.{k}" for k in range(i)), "s", i, 0) for i in range(60)] + [(None, "x", "s", 1, 0)], DOCS)
     mixed = mixing.mixed_documents(docs, {"s": 1.0}, share=1.5, block_words=16)
