@@ -7,9 +7,10 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from crease.plans.cricket import capture, current, loads, queries
-from crease.plans.cricket.schemas import DELIVERIES, TS
-from crease.sinks.store import TableStore
+from crease.operators.incremental import first_landed_contents
+from crease.plans.cricket import capture, current, loads, models, queries
+from crease.plans.cricket.schemas import DELIVERIES, DELIVERY_COLUMNS, TS
+from crease.sinks.store import DEALT, TableStore
 from tests import cricket_fixture as fx
 from tests.conftest import rows_of_spark
 
@@ -90,3 +91,26 @@ def test_a_load_is_written_once_and_new_statistics_are_numbers(spark, tmp_path):
     rows = store.read("players_info")
     assert dict(rows.dtypes)["BATTING_ODIs_Runs"] == "double" and dict(rows.dtypes)["BOWLING_Tests_Econ"] == "string"
     assert rows.count() == 2 and rows.agg(F.max(TS)).first()[0].day == 2
+
+
+def _exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_balls_are_shuffled_once(spark, tmp_path):
+    balls, store = fx.deliveries(spark), TableStore(spark, str(tmp_path))
+    assert _exchanges(models.innings_totals(capture.delivery_contents(balls))) == 1
+    assert _exchanges(current.current_deliveries(capture.deliveries_captured(balls))) == 1
+    dealt = store.dealt(balls, "t", ["match_id"])
+    assert _exchanges(first_landed_contents(dealt, DELIVERY_COLUMNS, within=DEALT)) == 1
+
+
+def test_rows_dealt_by_bucket_are_found_there(spark, tmp_path):
+    store, rows = TableStore(spark, str(tmp_path)), spark.range(5000).withColumnRenamed("id", "k")
+    for name, per_task in (("few", 10_000), ("many", 20)):
+        dealt = store.dealt(rows, name, ["k"], buckets=16, rows_per_task=per_task)
+        assert dealt.rdd.getNumPartitions() == (1 if name == "few" else 256)
+        store.add_to_buckets(dealt, name, ["k"], buckets=16)
+        table = store.read(name, buckets=store.touched_buckets(rows.filter("k = 7"), name, ["k"]))
+        assert table.columns == ["k"] and table.filter("k = 7").count() == 1 and table.count() < 1000
+        assert store.read(name).count() == 5000
