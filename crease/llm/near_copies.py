@@ -1,9 +1,10 @@
 """Groups of texts that are near copies: an exact Jaccard join on word n-gram sets.
 
-The universe of n-grams is cut into segments by hash. Two sets of a size band that are similar enough differ in at
-most H n-grams, so of H + 1 + e segments at least e + 1 hold the same subset in both. Each text therefore indexes its
-H + 1 fullest segments and leaves out the e thinnest ones, which are the ones that unrelated texts share: the fullest
-common segment is always among those indexed on both sides. N-grams that very many texts hold don't make a segment full. Where a band's segments would be so thin that false
+The universe of n-grams is cut into segments by hash, more of them than the n-grams in which two similar sets of a size
+band can differ. A set that differs from all similar ones in at most D n-grams shares all but D of its segments with each
+of them. Each text therefore indexes its D + 1 fullest segments and leaves out the thinner ones, which are the ones that
+unrelated texts share: the fullest common segment is always among those indexed on both sides. D follows from the size of
+the text itself, so that a small text of a band doesn't index segments in which it has next to nothing. N-grams that very many texts hold don't make a segment full. Where a band's segments would be so thin that false
 candidates cost more than further entries, some of them are widened and indexed together with all subsets that lack
 one n-gram; such a segment absorbs two differences instead of one.
 
@@ -79,9 +80,12 @@ def index_entries(grams: np.ndarray, before: np.ndarray, percent: int, false_cos
         if not len(texts):
             continue
         band = own[texts] + step
-        segments, wide, spare = plans[band].T
+        segments, wide, _ = plans[band].T
         first = np.concatenate([[0], np.cumsum(segments)])
         count = sizes[texts]
+        # A similar set is at most this far away: it lies in the band, and isn't too large for the text.
+        differ = np.minimum(count * (100 - percent) // percent, (count + bands[band + 1] - 1) * (100 - percent) // (100 + percent))
+        spare = np.minimum(segments - wide, segments + wide - differ - 1)
         text = np.repeat(np.arange(len(texts)), count)
         at = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(before[:-1][texts], count)
         slot = (place[at] * segments[text].astype(np.uint64) >> np.uint64(32)).astype(np.int64) + first[text]

@@ -76,6 +76,15 @@ def test_near_copies_in_several_tiles(spark, texts, monkeypatch):
     assert got == plain_groups(texts, 3, 90)
 
 
+def test_unrelated_sets_share_no_index_entry():
+    from crease.llm.near_copies import index_entries
+
+    sets, size = 300, 385  # of a size that is also indexed with clearly larger sets
+    grams = np.random.default_rng(3).integers(0, 1 << 63, sets * size).astype(np.uint64)
+    entries, before = index_entries(grams, np.arange(sets + 1) * size, 80, 20.0)
+    assert before[-1] == len(entries) == len(np.unique(entries)) > 100 * sets
+
+
 def test_near_copies_of_odd_rows(spark):
     assert near_copy_groups(spark.createDataFrame([], DOCS)).collect() == []
     rows = [(None, "a b", "", 1), (None, "a b", "", 1), (3, "a b", "", 1), (3, "a b", "", 1), (5, "a b", "", 1)]
