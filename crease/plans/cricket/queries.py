@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.plans.cricket import capture, chase, checks, current, estimates, likely, models, roster, stats
-from crease.session import fresh_dir
+from crease.session import fresh_dir, written
 from crease.sinks.store import TableStore
 
 
@@ -59,6 +59,12 @@ class Landing:
     def current_balls(self) -> DataFrame:
         return current.current_deliveries(capture.deliveries_captured(self.deliveries))
 
+    def keep_balls(self) -> Landing:
+        """Write the captured balls once, for reports that need them both as captured and as current."""
+        balls = written(current.with_current(capture.deliveries_captured(self.deliveries)).drop("row_hash_id", capture.TS), "balls")
+        self.contents, self.current_balls = balls.drop("is_current"), balls.filter("is_current").drop("is_current")
+        return self
+
     @cached_property
     def scorecards(self) -> DataFrame:
         return models.scorecard(self.contents, self.match_cdc)
@@ -389,7 +395,7 @@ def player_season_figures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batter_against_bowler(spark: SparkSession, folder: str) -> DataFrame:
-    land = Landing(spark, folder)
+    land = Landing(spark, folder).keep_balls()
     return current.batter_against_bowler(land.current_balls, land.resolved)
 
 
@@ -472,4 +478,4 @@ def approx_frequent_batters(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "TableStore", "Landing", "annotations", "cached_property", "capture", "chase", "checks",
-    "current", "estimates", "likely", "models", "roster", "stats", "fresh_dir"}]
+    "current", "estimates", "likely", "models", "roster", "stats", "fresh_dir", "written"}]

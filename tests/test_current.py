@@ -39,3 +39,13 @@ def test_season_figures_lose_and_repeat_nothing(spark, data_dir):
     assert tuple(sum(r[f] for r in figures) for f in ("runs", "balls_faced", "outs", "legal_balls")) == tuple(balls)
     assert len({(r.season, r.person_id) for r in figures}) == len(figures)
     assert any(r.person_id is not None for r in figures)
+
+
+def test_figures_of_resolved_people_read_the_feed_once(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    land, kept = queries.Landing(spark, folder), queries.Landing(spark, folder).keep_balls()
+    for name in ("contents", "current_balls"):
+        plain = getattr(land, name)
+        assert plain.count() == getattr(kept, name).count() and plain.select(*kept.contents.columns).exceptAll(getattr(kept, name)).isEmpty()
+    for report in (queries.batter_against_bowler,):
+        assert not [f for f in report(spark, folder).inputFiles() if "/deliveries.parquet" in f]
