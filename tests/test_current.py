@@ -47,5 +47,5 @@ def test_figures_of_resolved_people_read_the_feed_once(spark, data_dir):
     for name in ("contents", "current_balls"):
         plain = getattr(land, name)
         assert plain.count() == getattr(kept, name).count() and plain.select(*kept.contents.columns).exceptAll(getattr(kept, name)).isEmpty()
-    for report in (queries.batter_against_bowler,):
+    for report in (queries.batter_against_bowler, queries.player_season_figures):
         assert not [f for f in report(spark, folder).inputFiles() if "/deliveries.parquet" in f]
