@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crease.operators.incremental import first_landed_contents
 from crease.plans.cricket import capture, current, loads, models, queries
 from crease.plans.cricket.schemas import DELIVERIES, DELIVERY_COLUMNS, TS
+from crease.session import SPLIT_CONF
 from crease.sinks.store import DEALT, TableStore
 from tests import cricket_fixture as fx
 from tests.conftest import rows_of_spark
@@ -114,3 +115,13 @@ def test_rows_dealt_by_bucket_are_found_there(spark, tmp_path):
         table = store.read(name, buckets=store.touched_buckets(rows.filter("k = 7"), name, ["k"]))
         assert table.columns == ["k"] and table.filter("k = 7").count() == 1 and table.count() < 1000
         assert store.read(name).count() == 5000
+
+
+def test_landed_files_are_read_in_small_splits_unless_the_session_has_its_own(spark, tmp_path):
+    fx.deliveries(spark).write.parquet(str(tmp_path / "deliveries.parquet"))
+    for own, used in ((None, "24m"), ("64m", "64m")):
+        session = spark.newSession()
+        if own:
+            session.conf.set(SPLIT_CONF, own)
+        capture.read_landing(session, str(tmp_path), "deliveries")
+        assert session.conf.get(SPLIT_CONF) == used
