@@ -117,6 +117,15 @@ def test_rows_dealt_by_bucket_are_found_there(spark, tmp_path):
         assert store.read(name).count() == 5000
 
 
+def test_captured_balls_of_a_match_lie_together_in_their_files(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    many = [fx.ball(i, 1, over, b, fx.HK, fx.DD, "RK Mehta", "IA Qadir", total=1) for over in (1, 2) for b in (1, 2, 3) for i in range(100, 400)]
+    capture.run_deliveries_cdc(store, fx.deliveries(spark, extra=many))
+    for file in store.read("deliveries_cdc").inputFiles():
+        lying = [r[0] for r in spark.read.parquet(file).select("match_id").collect()]
+        assert lying == sorted(lying)
+
+
 def test_landed_files_are_read_in_small_splits_unless_the_session_has_its_own(spark, tmp_path):
     fx.deliveries(spark).write.parquet(str(tmp_path / "deliveries.parquet"))
     for own, used in ((None, "24m"), ("64m", "64m")):
