@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 import pytest
 
 from crease.operators.quality import compare_rows
+from crease.plans.cricket import flow
 from crease.sinks.store import TableStore
 from crease.sources.sqlite import follow_sqlite
 from crease.streaming import capture
@@ -63,3 +64,24 @@ def test_rows_are_compared_as_often_as_they_occur(spark):
     after = spark.createDataFrame([(1, "x", 9), (2, None, 9), (2, None, 9), (3, "c", 9)], schema)
     got = {(r.a, r.b, r.change): r.n for r in compare_rows(before, after, ["seen"]).collect()}
     assert got == {(1, "x", "equal"): 1, (1, "x", "removed"): 2, (2, None, "equal"): 1, (2, None, "added"): 1, (3, "c ", "removed"): 1, (3, "c", "added"): 1}
+
+
+def test_two_builds_are_compared_in_one_pass_that_keeps_only_what_differs(spark, tmp_path):
+    before, after, report = (TableStore(spark, str(tmp_path / name)) for name in ("before", "after", "report"))
+    for name in flow.LOAD_TABLES + flow.CAPTURE_TABLES + flow.MODEL_TABLES:
+        rows = [] if name == "team" else [(1, "x"), (1, "x"), (2, None)]
+        changed = [(3, "y"), (2, None), (1, "x")] if name == "deliveries" else rows
+        before.rebuild(spark.createDataFrame(rows, "match_id long, v string"), name)
+        after.rebuild(spark.createDataFrame(changed, "match_id long, v string"), name)
+    counts = {r[0]: tuple(r[1:]) for r in flow.compare_builds(before, after, report).collect()}
+    assert counts.pop("deliveries") == (3, 3, 2, 1, 1) and counts.pop("team") == (0, 0, 0, 0, 0) and set(counts.values()) == {(3, 3, 3, 0, 0)}
+    assert {tuple(r) for r in report.read("changed_deliveries").collect()} == {(1, "x", "removed", 1), (3, "y", "added", 1)}
+    assert not [folder.name for folder in (tmp_path / "report").iterdir() if not folder.name.startswith("changed_")]
+
+
+def test_tables_compared_within_a_column_are_dealt_by_it_alone(spark):
+    before = spark.createDataFrame([(1, "x"), (None, "x")], "a int, b string")
+    rows = compare_rows(before, spark.createDataFrame([(1, "y"), (None, "x")], "a int, b string"), within=["a"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "b#" not in plan.split("Exchange")[1].splitlines()[0]
+    assert {tuple(r) for r in rows.collect()} == {(1, "x", "removed", 1), (1, "y", "added", 1), (None, "x", "equal", 1)}
