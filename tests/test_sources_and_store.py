@@ -7,6 +7,7 @@ import os
 import sqlite3
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -38,6 +39,17 @@ def test_sqlite_reads_by_name_in_parallel(spark):
     assert sorted(map(tuple, df.collect()), key=repr) == sorted(ROWS, key=repr)
 
 
+def test_packed_sqlite_files_are_read_like_others(spark, tmp_path):
+    con = sqlite3.connect(":memory:")
+    con.execute("CREATE TABLE feed (RUNS INTEGER, Name TEXT, ID INTEGER)")
+    con.executemany("INSERT INTO feed VALUES (?, ?, ?)", [(r, n, i) for i, n, r in ROWS])
+    con.commit()
+    with pa.output_stream(str(tmp_path / "feed.sqlite.zst"), compression="zstd") as out:
+        out.write(con.serialize())
+    for path in (tmp_path / "feed.sqlite.zst", tmp_path):
+        assert sorted(map(tuple, scan_sqlite(spark, [str(path)], "feed", SCHEMA).collect()), key=repr) == sorted(ROWS, key=repr)
+
+
 def test_json_both_shapes(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     records = [{"runs": r, "name": n, "id": i} for i, n, r in ROWS[:2]]
