@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from crease.operators import quality
 from crease.operators.quality import ColumnTest
 from crease.plans.cricket import chase, queries
 from crease.plans.cricket.checks import run_model_tests
@@ -53,6 +54,15 @@ def test_every_kind_of_failure_is_counted_and_kept(spark, tmp_path):
     assert {r.failures for r in run_model_tests(store, tests[:4]).collect()} == {0} and rows("unique_child_id") == []
 
 
+def test_keys_of_single_rows_are_not_compared_as_texts(spark, tmp_path, monkeypatch):
+    compared, values = [], quality._values
+    monkeypatch.setattr(quality, "_values", lambda table, column: compared.append(table) or values(table, column))
+    keys = spark.range(1000).selectExpr("CAST(id AS string) AS key").unionByName(spark.createDataFrame([("7",), ("7",), (None,)], "key string"))
+    tests = [ColumnTest("unique", "t", "key"), ColumnTest("not_null", "t", "key")]
+    assert [r.failures for r in quality.count_failures(tests, lambda name: keys).collect()] == [1, 1]
+    assert sorted(r.key or "" for r in compared[0].collect()) == ["", "7", "7", "7"]
+
+
 @pytest.fixture(scope="module")
 def landing(spark, data_dir):
     return queries.Landing(spark, f"{data_dir}/sf0.01")
