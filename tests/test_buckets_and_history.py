@@ -95,7 +95,7 @@ def test_a_load_is_written_once_and_new_statistics_are_numbers(spark, tmp_path):
 
 
 def _exchanges(df):
-    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+    return df._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange ", "").count("Exchange ")
 
 
 def test_balls_are_shuffled_once(spark, tmp_path):
@@ -106,6 +106,15 @@ def test_balls_are_shuffled_once(spark, tmp_path):
     assert _exchanges(first_landed_contents(dealt, DELIVERY_COLUMNS, within=DEALT)) == 1
 
 
+def test_later_captures_shuffle_balls_once_too(spark, tmp_path, monkeypatch):
+    store, steps = TableStore(spark, str(tmp_path)), []
+    monkeypatch.setattr(store, "add_to_buckets", lambda df, *more, add=store.add_to_buckets: steps.append(df) or add(df, *more))
+    capture.run_deliveries_cdc(store, fx.deliveries(spark))
+    late = [fx.ball(1, 1, 1, 1, fx.HK, fx.DD, "RK Mehta", "IA Qadir", total=t, ts=fx.LOAD2) for t in (5, 5)]
+    capture.run_deliveries_cdc(store, fx.deliveries(spark, extra=late), ignore_mark=True)
+    assert [_exchanges(df) for df in steps] == [1, 1] and store.read("deliveries_cdc").count() == 7
+
+
 def test_rows_dealt_by_bucket_are_found_there(spark, tmp_path):
     store, rows = TableStore(spark, str(tmp_path)), spark.range(5000).withColumnRenamed("id", "k")
     for name, per_task in (("few", 10_000), ("many", 20)):
